@@ -44,20 +44,20 @@ def decode_time(c: Column | str) -> Column:
     floating-point error can move a time across a report boundary.
     """
     text = _as_column(c)
-    ok = text.rlike(TIME_PATTERN)
+    parts = F.split(text, ":")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i).try_cast("decimal(24,6)")
+        return F.get(parts, i).try_cast("decimal(24,6)")
 
-    r = F.when(F.regexp_extract(text, TIME_PATTERN, 5) == "", F.lit(0)).otherwise(part(5))
+    r = F.coalesce(part(4), F.lit(0).cast("decimal(24,6)"))
     micros = (
-        part(1) * 3_600_000_000
-        + part(2) * 60_000_000
-        + part(3) * 1_000_000
-        + part(4) * 1_000
-        + r.cast("decimal(24,6)") * 1_000
+        part(0) * 3_600_000_000
+        + part(1) * 60_000_000
+        + part(2) * 1_000_000
+        + part(3) * 1_000
+        + r * 1_000
     )
-    return F.when(ok, F.round(micros, 0).cast("long"))
+    return F.when(text.rlike(TIME_PATTERN), F.round(micros, 0).cast("long"))
 
 
 def decode_value(c: Column | str) -> Column:
@@ -107,3 +107,28 @@ def decode_address(c: Column | str) -> Column:
 def element(values: Column | str, i: int) -> Column:
     """The i-th (0-based) element of an array, null when it is too short."""
     return F.get(_as_column(values), i)
+
+
+def plain_decimal(c: Column | str) -> Column:
+    """A double as plain decimal text: the shortest digits that read back as
+    the same double, never an exponent, and ``.0`` after whole numbers.
+
+    Spark's own double-to-string cast already yields the shortest round-trip
+    digits; this rewrites its scientific form (used below 1e-3 and from 1e7)
+    into positional notation by moving the decimal point.
+    """
+    s = _as_column(c).cast("string")
+    sci = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(s, sci, 1)
+    int_part = F.regexp_extract(s, sci, 2)
+    frac = F.regexp_replace(F.regexp_extract(s, sci, 3), "0+$", "")
+    digits = F.concat(int_part, frac)
+    point = F.length(int_part) + F.regexp_extract(s, sci, 4).cast("int")
+    n = F.length(digits)
+    expanded = (
+        F.when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(sign, digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."),
+                            F.substring(digits, point + 1, n)))
+    )
+    return F.when(s.rlike(sci), expanded).otherwise(s)
