@@ -147,3 +147,36 @@ def running(
     else:
         combined = F.greatest("_local", "_before")
     return joined.withColumn(name, combined).drop("_local", "_before")
+
+
+def fill_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    bucket: str,
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` at or before each row within
+    ``keys`` in ``order_col`` order (null before the first one).
+
+    Inside a bucket this is ``last(value, ignorenulls)`` over a running
+    frame; the value carried into a bucket is the last non-null value of the
+    buckets before it, taken from a one-row-per-bucket summary.
+    """
+    w = Window.partitionBy(*keys, bucket).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = df.withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    prior = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        df.groupBy(*keys, bucket)
+        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order_col))).alias("_last"))
+        .withColumn("_carry", F.last("_last", ignorenulls=True).over(prior))
+        .drop("_last")
+    )
+    return (
+        local.join(carried, [*keys, bucket])
+        .withColumn(name, F.coalesce("_local", "_carry"))
+        .drop("_local", "_carry", bucket, value)
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing
 # of shuffle partitions, skew-join splitting, broadcast conversion from
@@ -36,10 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises ``RuntimeError`` when the session has none, rather than guessing
     a folder that other executors could not see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext.getCheckpointDir()
-        root = jdir
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
@@ -48,3 +45,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job under :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/tracelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint and return it with a cut lineage.
+
+    The checkpoint is written under :func:`checkpoint_root`, a folder every
+    executor reaches, so losing an executor after this point costs no
+    recomputation of the plan behind ``df``.  ``name`` labels the job.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    sc.setJobDescription(f"checkpoint {name}")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        sc.setJobDescription(None)
