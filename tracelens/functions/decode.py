@@ -30,34 +30,73 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A control character that never occurs in simulator text; see split_on.
+_SEPARATOR = "\u001f"
+
+
+def split_on(c: Column | str, pattern: str) -> Column:
+    """Split text on every match of the regular expression ``pattern``.
+
+    Same result as ``split(c, pattern)``.  Spark's ``split`` hands a
+    multi-character pattern to ``String.split``, which compiles it again for
+    every row; ``regexp_replace`` compiles a constant pattern once, and a
+    split on one plain character needs no pattern at all.
+    """
+    return F.split(F.regexp_replace(_as_column(c), pattern, _SEPARATOR), _SEPARATOR)
+
+
+# Whitespace trimmed from both ends of a line: blank, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (blanks, tabs, carriage returns)."""
-    return F.regexp_replace(_as_column(c), r"^\s+|\s+$", "")
+    return F.btrim(_as_column(c), F.lit(WHITESPACE))
+
+
+# The same grammar with whole-number fields only, the common case.
+INTEGRAL_TIME_PATTERN = r"^([0-9]+):([0-9]+):([0-9]+):([0-9]+)(?::([0-9]+))?$"
+# Microseconds per unit of each time field: hours, minutes, seconds,
+# milliseconds, and the fifth field, which weighs as milliseconds.
+TIME_FIELD_MICROS = (3_600_000_000, 60_000_000, 1_000_000, 1_000, 1_000)
 
 
 def decode_time(c: Column | str) -> Column:
     """Elapsed-time text to microseconds since the run start, as a long.
 
     Seconds are ``3600h + 60m + s + mmm/1000 + r/1000``; the fifth field is
-    optional and weighs the same as milliseconds.  The sum is computed in
-    decimal arithmetic and rounded half-up to one microsecond, so no binary
-    floating-point error can move a time across a report boundary.
+    optional and weighs the same as milliseconds.  Whole-number fields are
+    summed in long arithmetic (null on overflow); a field with a fraction
+    switches to decimal arithmetic rounded half-up to one microsecond, so no
+    binary floating-point error can move a time across a report boundary.
+    Each field is taken with one cached regular expression.
     """
     text = _as_column(c)
-    parts = F.split(text, ":")
+
+    def whole(i: int) -> Column:
+        field = F.regexp_extract(text, INTEGRAL_TIME_PATTERN, i + 1)
+        return F.try_multiply(field.try_cast("long"), F.lit(TIME_FIELD_MICROS[i]))
+
+    long_micros = F.try_add(
+        F.try_add(F.try_add(whole(0), whole(1)), F.try_add(whole(2), whole(3))),
+        F.coalesce(whole(4), F.lit(0).cast("long")),
+    )
 
     def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("decimal(24,6)")
+        return F.regexp_extract(text, TIME_PATTERN, i + 1).try_cast("decimal(24,6)")
 
     r = F.coalesce(part(4), F.lit(0).cast("decimal(24,6)"))
-    micros = (
-        part(0) * 3_600_000_000
-        + part(1) * 60_000_000
-        + part(2) * 1_000_000
-        + part(3) * 1_000
-        + r * 1_000
+    decimal_micros = (
+        part(0) * TIME_FIELD_MICROS[0]
+        + part(1) * TIME_FIELD_MICROS[1]
+        + part(2) * TIME_FIELD_MICROS[2]
+        + part(3) * TIME_FIELD_MICROS[3]
+        + r * TIME_FIELD_MICROS[4]
+    )
+    return F.when(text.rlike(INTEGRAL_TIME_PATTERN), long_micros).when(
+        text.rlike(TIME_PATTERN), F.round(decimal_micros, 0).try_cast("long")
     )
-    return F.when(text.rlike(TIME_PATTERN), F.round(micros, 0).cast("long"))
 
 
 def decode_value(c: Column | str) -> Column:
@@ -69,7 +108,7 @@ def decode_value(c: Column | str) -> Column:
     """
     text = _as_column(c)
     inner = F.regexp_replace(text, r"^\[\s*|\s*\]$", "")
-    tuple_values = F.transform(F.split(inner, r"\s*,\s*"), lambda x: x.try_cast("double"))
+    tuple_values = split_on(inner, r"\s*,\s*").try_cast("array<double>")
     return (
         F.when(
             text.rlike(SCALAR_PATTERN),
@@ -92,7 +131,7 @@ def decode_address(c: Column | str) -> Column:
     coords_text = F.regexp_extract(text, ADDRESS_PATTERN, 2)
     coords = F.when(
         coords_text != "",
-        F.transform(F.split(coords_text, ","), lambda x: x.try_cast("int")),
+        F.split(coords_text, ",").try_cast("array<int>"),
     )
     return F.when(
         text.rlike(ADDRESS_PATTERN),

@@ -19,10 +19,21 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _segment_after(p: Column, marker: str) -> Column:
+    """The text between the first ``marker`` and the next ``/``; null unless both exist."""
+    at = F.instr(p, marker)
+    rest = F.substr(p, at + len(marker))
+    return F.when((at > 0) & (F.instr(rest, "/") > 1), F.substring_index(rest, "/", 1))
+
+
 def run_id(path: Column | str) -> Column:
-    """The path segment after ``/sims/``; null when the path has none."""
+    """The path segment after ``/sims/``; null when the path has none.
+
+    Plain string functions rather than ``RUN_DIR_PATTERN``: this runs on
+    every line of every table and needs no regular expression.
+    """
     p = F.col(path) if isinstance(path, str) else path
-    return _nonempty(F.regexp_extract(p, RUN_DIR_PATTERN, 1))
+    return _segment_after(p, "/sims/")
 
 
 def grid_id(path: Column | str) -> Column:

@@ -368,3 +368,119 @@ def grid_frames(initial: DataFrame, updates: DataFrame, tick_times: DataFrame, r
     return expanded.join(frames, ["run_id", "frame_no"]).select(
         "run_id", F.col("frame_no").cast("int").alias("frame_no"), "frame_us", *CELL_KEY, "value"
     )
+
+
+def _step_factor(mu, col, last_col):
+    """What one cell does to the intensity arriving from its left neighbour.
+
+    The cell rules, tried in order, give: a coefficient above 0 attenuates
+    by ``exp(-mu)``; a coefficient of exactly 0 passes the value on; a
+    negative coefficient matches no advancing rule, so the ray stops there,
+    except in the last column, whose output rule copies its neighbour's
+    value unchanged.
+    """
+    return (
+        F.when(mu > 0, F.exp(-mu))
+        .when(mu == 0, F.lit(1.0))
+        .when(col == last_col, F.lit(1.0))
+        .otherwise(F.lit(0.0))
+    )
+
+
+def simulated_profile(grid: DataFrame) -> DataFrame:
+    """Intensity each cell takes when the ray reaches it, step by step as the cell rules compute it.
+
+    Column 0 holds the source intensity (no ray leaves a source of 0 or
+    less).  Each further column multiplies the value arriving from its left
+    by its step factor, in column order, so the floating-point result is the
+    one the simulator's chain of transitions produces.  Returns ``grid_id,
+    row, col, mu, value, closed_form, blocked`` where ``closed_form`` is
+    ``I0 * exp(-depth)`` and ``blocked`` marks cells behind a stopping cell.
+    The running product is a window over one grid row, never a whole grid.
+    """
+    cells = _layers(grid)
+    last = cells.groupBy("grid_id", "row").agg(F.max("col").alias("_last_col"))
+    cells = cells.join(last, ["grid_id", "row"])
+    factor = F.when(
+        F.col("col") == 0, F.when(F.col("i0") > 0, F.col("i0")).otherwise(F.lit(0.0))
+    ).otherwise(_step_factor(F.col("mu"), F.col("col"), F.col("_last_col")))
+    along = Window.partitionBy("grid_id", "row").orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
+    entered = F.when(F.col("col") >= 1, F.col("mu")).otherwise(F.lit(0.0))
+    stops = F.when((F.col("col") >= 1) & (F.col("col") < F.col("_last_col")) & (F.col("mu") < 0), 1).otherwise(0)
+    return cells.select(
+        "grid_id",
+        "row",
+        "col",
+        "mu",
+        "_last_col",
+        F.product(factor).over(along).alias("value"),
+        (F.col("i0") * F.exp(-F.sum(entered).over(along))).alias("closed_form"),
+        (F.sum(stops).over(along) > 0).alias("blocked"),
+    )
+
+
+def simulated_last_column(grid: DataFrame) -> DataFrame:
+    """The detector value each row's last cell is left with once the ray has passed.
+
+    Next to it: the closed-form reading ``I0 * exp(-depth)`` and the first
+    column whose negative coefficient stops the ray, if any.
+    """
+    profile = simulated_profile(grid)
+    first_stop = (
+        profile.where((F.col("col") >= 1) & (F.col("col") < F.col("_last_col")) & (F.col("mu") < 0))
+        .groupBy("grid_id", "row")
+        .agg(F.min("col").alias("blocked_col"))
+    )
+    return (
+        profile.where(F.col("col") == F.col("_last_col"))
+        .join(first_stop, ["grid_id", "row"], "left")
+        .select(
+            "grid_id",
+            "row",
+            F.col("col").alias("last_col"),
+            F.col("value").alias("reading"),
+            F.col("closed_form").alias("closed_form_reading"),
+            (F.col("value") - F.col("closed_form")).alias("difference"),
+            "blocked_col",
+        )
+    )
+
+
+# Relative tolerance for logged values, which the simulator prints rounded.
+LOG_VALUE_TOLERANCE = 1e-6
+
+
+def check_cell_rules(updates: DataFrame, grid: DataFrame, tolerance: float = LOG_VALUE_TOLERANCE) -> DataFrame:
+    """Check every logged cell change of a grid run against what the cell rules allow.
+
+    ``updates`` are the run's cell changes (``run_id, path, line_no,
+    time_us, row, col, layer, value``) and ``grid`` the starting grid of
+    each run (``run_id, row, col, layer, value``).  An intensity cell may
+    take the value the ray brings it (:func:`simulated_profile`) or drop to
+    0 once the ray has moved on; coefficient cells never change.  Verdicts:
+    ``advance``, ``reset``, ``wrong_value``, ``changed_coefficient``,
+    ``outside_grid``.
+    """
+    keyed = grid.withColumnRenamed("run_id", "grid_id")
+    profile = simulated_profile(keyed).select(
+        F.col("grid_id").alias("run_id"), "row", "col", F.col("value").alias("expected"), "mu"
+    )
+    checked = updates.join(profile, ["run_id", "row", "col"], "left")
+    close = F.abs(F.col("value") - F.col("expected")) <= tolerance * F.greatest(
+        F.abs("expected"), F.lit(1e-300)
+    )
+    verdict = (
+        F.when(F.col("expected").isNull() | ~F.col("layer").isin(INTENSITY, COEFFICIENT), "outside_grid")
+        .when(F.col("layer") == COEFFICIENT,
+              F.when(F.abs(F.col("value") - F.col("mu")) <= tolerance * F.greatest(F.abs("mu"), F.lit(1e-300)),
+                     "advance").otherwise("changed_coefficient"))
+        .when((F.col("value") == 0) & (F.col("col") > 0), "reset")
+        .when(close, "advance")
+        .otherwise("wrong_value")
+    )
+    return checked.select(
+        "run_id", "path", "line_no", "time_us", "row", "col", "layer", "value",
+        F.when(F.col("layer") == COEFFICIENT, F.col("mu")).otherwise(F.col("expected")).alias("expected"),
+        verdict.alias("verdict"),
+        (verdict.isin("advance", "reset")).alias("ok"),
+    )

@@ -125,3 +125,20 @@ def audit_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each agent asked for a call, against the configured number of agents."""
     return flows.agent_request_counts(_centre_events(spark, data_dir), runs(spark, data_dir))
+
+
+# Component names under which call-centre runs log their meter.
+METER_NAMES = ("meter", "medidor")
+
+
+def meter_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports the meter logged, next to the report recomputed from the run's trace."""
+    from tracelens.plans import logs as log_jobs
+
+    centre = runs(spark, data_dir).where(F.col("kind") == CALLCENTRE).select("run_id")
+    messages = log_jobs._valid(spark, data_dir).join(centre, "run_id", "left_semi")
+    origin = F.regexp_extract("model_origin", r"^([^(]+)", 1)
+    meter_output = messages.where(
+        (F.col("message_type") == "Y") & F.lower(origin).isin(*METER_NAMES)
+    ).select("run_id", "line_no", "time_us", "value")
+    return latency.reconcile_meter_reports(meter_output, centre_latency_report(spark, data_dir))

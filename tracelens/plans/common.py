@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.session import checkpoint_table
 from tracelens.sources.tables import read_table
 from tracelens.sources.traces import decode_trace_lines, valid_events
 
@@ -23,7 +24,13 @@ def trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_output_events(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Valid events of the ``.out`` files of runs of one kind."""
+    """Valid events of the ``.out`` files of runs of one kind, decoded once.
+
+    The report jobs read these events in several branches (arrivals,
+    milestones, the list of cuts); they are checkpointed to the shared
+    checkpoint folder, so the text is decoded a single time per job and a
+    lost executor costs no re-decoding.
+    """
     kind_runs = runs(spark, data_dir).where(F.col("kind") == kind).select("run_id")
     events = valid_events(trace_events(spark, data_dir)).where(F.col("file_kind") == "out")
-    return events.join(kind_runs, "run_id", "left_semi")
+    return checkpoint_table(spark, events.join(kind_runs, "run_id", "left_semi"), f"{kind}-events")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelens.operators import grid
 from tracelens.plans import logs as log_jobs
 from tracelens.plans.common import runs
+from tracelens.session import checkpoint_table
 from tracelens.sources.tables import read_table
 
 GRID = "grid"
@@ -96,8 +97,38 @@ def initial_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every grid run's full grid at every frame, replayed from its cell changes."""
-    messages = _grid_messages(spark, data_dir)
-    return grid.grid_frames(
-        initial_grids(spark, data_dir), grid.cell_updates(messages), grid.ticks(messages)
+    """Every grid run's full grid at every frame, replayed from its cell changes.
+
+    The grid-run messages, frame times and starting grids each feed several
+    branches of the replay; they are checkpointed once, so the log tables
+    are decoded a single time and the replay's plan starts from them.
+    """
+    messages = checkpoint_table(
+        spark,
+        _grid_messages(spark, data_dir).select(
+            "run_id", "path", "line_no", "message_type", "time_us", "model_origin", "value"
+        ),
+        "grid-messages",
+    )
+    tick_times = checkpoint_table(spark, grid.ticks(messages), "grid-ticks")
+    initial = checkpoint_table(spark, initial_grids(spark, data_dir), "grid-initial")
+    return grid.grid_frames(initial, grid.cell_updates(messages), tick_times)
+
+
+def simulated_last_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each built grid row's detector value as the cell rules leave it, next to the closed form."""
+    return grid.simulated_last_column(build_grid(spark, data_dir))
+
+
+def grid_log_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged cell change of a grid run whose grid is specified, checked against the cell rules."""
+    grid_runs = runs(spark, data_dir).where(F.col("kind") == GRID).select("run_id", "grid_id")
+    starting = grid_runs.join(build_grid(spark, data_dir), "grid_id").select(
+        "run_id", "row", "col", "layer", "value"
+    )
+    updates = grid.cell_updates(_grid_messages(spark, data_dir)).join(
+        grid_runs.join(read_table(spark, data_dir, "grid_specs").select("grid_id"), "grid_id", "left_semi"),
+        "run_id",
+        "left_semi",
     )
+    return grid.check_cell_rules(updates, starting)

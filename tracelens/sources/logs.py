@@ -85,7 +85,7 @@ def split_log_lines(log_lines: DataFrame, index: DataFrame) -> DataFrame:
     ``n_fields`` counts all fields, and may exceed eight.
     """
     text = decode.strip("line")
-    fields = F.split(text, FIELD_SPLIT)
+    fields = decode.split_on(text, FIELD_SPLIT)
     entries = index.select("run_id", "component", F.col("log_path").alias("path"))
     joined = log_lines.where(text != "").join(entries, "path")
     return joined.select(

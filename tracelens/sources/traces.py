@@ -34,25 +34,34 @@ def decode_trace_lines(lines: DataFrame) -> DataFrame:
     Blank lines are dropped.  A line that does not split into exactly three
     fields, or whose time or value does not decode, keeps a non-null
     ``error``; the fields that failed are null and the others are kept.
-    """
-    text = decode.strip("line")
-    fields = F.split(text, FIELD_SPLIT)
-    time_text = F.get(fields, 0)
-    port = F.get(fields, 1)
-    value_text = F.get(fields, 2)
-    n_fields = F.size(fields)
 
-    decoded = lines.where(text != "").select(
+    The steps are separate projections (trim, split, fields, typed values),
+    so each line is trimmed and split once however often later expressions,
+    including conditional ones, refer to the pieces.
+    """
+    stripped = lines.select("path", "line_no", decode.strip("line").alias("_text")).where(
+        F.col("_text") != ""
+    )
+    split = stripped.select("path", "line_no", decode.split_on("_text", FIELD_SPLIT).alias("_fields"))
+    fields = split.select(
+        "path",
+        "line_no",
+        F.get("_fields", 0).alias("_time_text"),
+        F.get("_fields", 1).alias("port"),
+        F.get("_fields", 2).alias("_value_text"),
+        F.size("_fields").alias("_n_fields"),
+    )
+    decoded = fields.select(
         paths.run_id("path").alias("run_id"),
         "path",
         "line_no",
         paths.extension("path").alias("file_kind"),
-        time_text.alias("_time_text"),
-        port.alias("port"),
-        value_text.alias("_value_text"),
-        n_fields.alias("_n_fields"),
-        decode.decode_time(time_text).alias("time_us"),
-        decode.decode_value(value_text).alias("_value"),
+        "_time_text",
+        "port",
+        "_value_text",
+        "_n_fields",
+        decode.decode_time("_time_text").alias("time_us"),
+        decode.decode_value("_value_text").alias("_value"),
     )
     error = (
         F.when(F.col("_n_fields") != 3, F.format_string("expected 3 fields, found %d", "_n_fields"))
