@@ -50,6 +50,19 @@ def split_on(c: Column | str, pattern: str) -> Column:
 WHITESPACE = " \t\n\r\f\u000b"
 
 
+def computed_once(df, columns: list[Column]):
+    """Select ``columns`` so that later filters test the computed values.
+
+    Catalyst pushes a filter below the projection that computes its
+    columns by copying their expressions into the filter; for decoders that
+    doubles the work and can push generated code past the size Janino
+    compiles, which drops the whole stage to interpreted evaluation.  The
+    columns are emitted by a one-row ``inline`` generator instead; filters
+    on generator output stay above it, so each decoder runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (blanks, tabs, carriage returns)."""
     return F.btrim(_as_column(c), F.lit(WHITESPACE))

@@ -48,17 +48,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and return it with a cut lineage.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    The checkpoint is written under :func:`checkpoint_root`, a folder every
-    executor reaches, so losing an executor after this point costs no
-    recomputation of the plan behind ``df``.  ``name`` labels the job.
+    This cuts the lineage like ``checkpoint()``, but in one pass and in a
+    columnar format: readers of the result get column pruning and filter
+    push-down, and losing an executor afterwards costs no recomputation of
+    the plan behind ``df``.  The table lives under :func:`work_dir`; ``name``
+    labels it.
     """
+    path = work_dir(spark, name)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-    sc.setJobDescription(f"checkpoint {name}")
+    sc.setJobDescription(f"materialise {name}")
     try:
-        return df.checkpoint(eager=True)
+        df.write.parquet(path)
     finally:
         sc.setJobDescription(None)
+    return spark.read.schema(df.schema).parquet(path)

@@ -140,14 +140,18 @@ def type_messages(raw: DataFrame) -> DataFrame:
         .when(io & F.col("_value").isNull(), F.concat(F.lit("bad value: "), F.coalesce(F.col("f7"), F.lit(""))))
         .when(done & (F.col("f6") != NEVER) & F.col("time2_us").isNull(), F.concat(F.lit("bad time2: "), F.col("f6")))
     )
-    typed = decoded.withColumn("error", error)
+    typed = decode.computed_once(
+        decoded,
+        [F.col(c) for c in ("run_id", "component", "path", "line_no", "message_type", "time_us",
+                            "model_origin", "port", "time2", "time2_us", "model_dest")]
+        + [F.col("_value.value").alias("value"), F.col("_value.is_tuple").alias("is_tuple"),
+           error.alias("error")],
+    )
     ok = F.col("error").isNull()
     return typed.select(
         "run_id", "component", "path", "line_no", "message_type",
-        *[F.when(ok, F.col(c)).alias(c) for c in ("time_us", "model_origin", "port")],
-        F.when(ok, F.col("_value.value")).alias("value"),
-        F.when(ok, F.col("_value.is_tuple")).alias("is_tuple"),
-        *[F.when(ok, F.col(c)).alias(c) for c in ("time2", "time2_us", "model_dest")],
+        *[F.when(ok, F.col(c)).alias(c) for c in ("time_us", "model_origin", "port", "value", "is_tuple",
+                                                  "time2", "time2_us", "model_dest")],
         "error",
     )
 

@@ -68,16 +68,19 @@ def decode_trace_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("time_us").isNull(), F.concat(F.lit("bad time: "), F.col("_time_text")))
         .when(F.col("_value").isNull(), F.concat(F.lit("bad value: "), F.col("_value_text")))
     )
-    return decoded.select(
-        "run_id",
-        "path",
-        "line_no",
-        "file_kind",
-        "time_us",
-        "port",
-        F.col("_value.value").alias("value"),
-        F.col("_value.is_tuple").alias("is_tuple"),
-        error.alias("error"),
+    return decode.computed_once(
+        decoded,
+        [
+            F.col("run_id"),
+            F.col("path"),
+            F.col("line_no"),
+            F.col("file_kind"),
+            F.col("time_us"),
+            F.col("port"),
+            F.col("_value.value").alias("value"),
+            F.col("_value.is_tuple").alias("is_tuple"),
+            error.alias("error"),
+        ],
     )
 
 
