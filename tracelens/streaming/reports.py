@@ -204,7 +204,7 @@ def _report_batch(
                 .where(F.col("block").between(F.col("lo_block"), F.col("hi_block")))
                 .drop("k", "lo_block", "hi_block")
             )
-            incremental.overwrite_partitions(changed, out_dir, ["run_id", "block"])
+            incremental.overwrite_partitions(changed, out_dir, ["run_id", "block"], summary=True)
             bounds.unpersist()
         finally:
             events.unpersist()
