@@ -18,6 +18,7 @@ def _lines(spark, rows, path="/data/sims/r1/out/centre.out"):
 
 
 def test_decoding(spark):
+    # Made-up time, value and address texts in the simulator's formats.
     df = spark.createDataFrame(
         [("00:01:00:00:0",), ("01:02:03:004:0.5",), ("00:00:01:000",), ("1:2",)], "t string"
     )
@@ -73,6 +74,7 @@ def test_meter_report(spark):
 
 
 def test_meter_empty_period_repeats_and_orphans(spark):
+    # Made-up milestones added to the meter case.
     extra = [
         (7_000_000, "atendida", 99),      # milestone of a call that never arrived
         (10_000_000, "atendida", 0),      # repeated milestone: the later one counts

@@ -153,3 +153,38 @@ SELECT run_id, (k + 1) * p AS cut_us, n_arrived, n_solved,
        sum(n_solved) OVER (PARTITION BY run_id ORDER BY k) / (((k + 1) * p) / 1e6) AS cum_solved_per_s
 FROM filled
 """
+
+PORT_ACTIVITY = f"""
+WITH {DECODED_TRACE_LINES}
+SELECT run_id, port, count(*) AS n_events, count(DISTINCT (time_us, value)) AS n_distinct,
+       count(*) FILTER (WHERE is_tuple) AS n_tuples, max(len(value)) AS max_len,
+       min(time_us) AS first_us, max(time_us) AS last_us
+FROM events WHERE error IS NULL
+GROUP BY run_id, port
+"""
+
+STOP_EVENTS = f"""
+WITH {DECODED_TRACE_LINES},
+commands AS (
+    SELECT run_id, time_us, value[1] AS v,
+           row_number() OVER (PARTITION BY run_id ORDER BY time_us, line_no) AS rn,
+           count(*) OVER (PARTITION BY run_id) AS n
+    FROM events WHERE error IS NULL AND file_kind = 'ev' AND port = 'in_parar'
+)
+SELECT run_id, n AS n_commands, time_us AS first_us, v AS first_value FROM commands WHERE rn = 1
+"""
+
+INTER_ARRIVAL = f"""
+WITH {DECODED_TRACE_LINES},
+arrivals AS (
+    SELECT DISTINCT run_id, time_us, value FROM events
+    WHERE error IS NULL AND file_kind = 'out' AND port = 'entrante'
+),
+ordered AS (
+    SELECT run_id, time_us,
+           lag(time_us) OVER (PARTITION BY run_id ORDER BY time_us, value[1], value) AS prev_time_us
+    FROM arrivals
+)
+SELECT run_id, time_us, prev_time_us, (time_us - prev_time_us) / 1e6 AS gap_s
+FROM ordered WHERE prev_time_us IS NOT NULL
+"""
