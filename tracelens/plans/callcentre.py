@@ -29,12 +29,11 @@ def latency_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latency report split by the kept milestone's customer flag (``flag == 1``).
 
     Milestones without a flag are left out; both groups are reported for
-    every cut, zeros where empty.  The group list is a fixed two-row table,
-    so broadcasting it is safe at any scale.
+    every cut, zeros where empty.
     """
     periods = latency.report_periods(runs(spark, data_dir), CALLCENTRE)
     customer = F.when(F.col("flag").isNotNull(), F.col("flag") == 1)
-    groups = spark.createDataFrame([(True,), (False,)], "customer boolean")
+    groups = [{"customer": True}, {"customer": False}]
     return latency.latency_report(
         _stages(spark, data_dir), periods, by={"customer": customer}, by_values=groups
     )
