@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracelens.functions import paths
 from tracelens.operators import latency, throughput
 from tracelens.sources import logs
-from tracelens.sources.tables import LINES
+from tracelens.sources.tables import LINES, spread_lines
 from tracelens.sources.traces import EVENT_COLUMNS, decode_trace_lines, valid_events
 from tracelens.streaming import incremental
 
@@ -98,8 +98,11 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if incremental.is_directory(spark, source):
         return reader.parquet(source)
+    # One file arrives as one coarse micro-batch; spread it over the task
+    # slots before decoding, as the batch readers do.
     folder, _, name = source.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    lines = reader.option("pathGlobFilter", name).parquet(folder)
+    return lines.repartition(spark.sparkContext.defaultParallelism, "path", "line_no")
 
 
 def _start(writer, trigger: dict) -> StreamingQuery:
@@ -135,6 +138,7 @@ def read_ingested_traces(spark: SparkSession, events_dir: str) -> DataFrame:
 
 def _centre_events(batch: DataFrame, centre_runs: DataFrame) -> DataFrame:
     """Valid events of the ``.out`` files of call-centre runs, as stored."""
+    batch = spread_lines(batch, batch.sparkSession.sparkContext.defaultParallelism)
     events = valid_events(decode_trace_lines(batch)).where(F.col("file_kind") == "out")
     return events.join(F.broadcast(centre_runs.select("run_id")), "run_id", "left_semi").select(
         *STORE_SCHEMA.fieldNames()
@@ -320,7 +324,8 @@ def _log_batch(store_dir: str, out_dir: str) -> Callable[[DataFrame, int], None]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = batch.withColumn("run_key", F.coalesce(paths.run_id("path"), F.lit(""))).persist()
+        spread = spread_lines(batch, spark.sparkContext.defaultParallelism)
+        keyed = spread.withColumn("run_key", F.coalesce(paths.run_id("path"), F.lit(""))).persist()
         try:
             new_index = keyed.where(F.col("source") == INDEX_SOURCE).drop("source")
             new_logs = keyed.where(F.col("source") == LOG_SOURCE).drop("source")
