@@ -2,17 +2,15 @@
 
 The periods and cuts are those of the latency report.  Counting is a
 partial/final aggregate by ``(run, period)``; the cumulative rate is a running
-sum over the per-period table (one row per period rather than per event),
-bucketed by period index so that even a run with very many periods is
-summed in parallel.
+sum over the per-period table, which has one row per period rather than per
+event, so its window stays small however many events a run holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import ordered
 from tracelens.operators.latency import report_cuts
 
 
@@ -21,7 +19,6 @@ def throughput_report(
     periods: DataFrame,
     arrived_port: str = "entrante",
     solved_port: str = "finalizada",
-    rows_per_bucket: int = 1 << 16,
 ) -> DataFrame:
     """Per run and cut: arrivals, completions, completions per second and cumulatively.
 
@@ -48,10 +45,10 @@ def throughput_report(
         F.coalesce("_arrived", F.lit(0)).cast("long").alias("n_arrived"),
         F.coalesce("_solved", F.lit(0)).cast("long").alias("n_solved"),
     )
-    # The running total over periods is bucketed by period index, so a run
-    # with very many periods is still summed by many tasks.
-    bucketed = ordered.with_buckets(filled, ["run_id"], "k", rows_per_bucket)
-    summed = ordered.running(bucketed, ["run_id"], [F.col("k")], "_bucket", "n_solved", "sum", "_cum_solved")
+    # One row per period, so this window holds a run's simulated span
+    # divided by its period, however many events the run has.
+    upto = Window.partitionBy("run_id").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = filled.withColumn("_cum_solved", F.sum("n_solved").over(upto))
     cut_us = (F.col("k") + 1) * F.col("period_us")
     return summed.select(
         "run_id",
