@@ -188,3 +188,22 @@ ordered AS (
 SELECT run_id, time_us, prev_time_us, (time_us - prev_time_us) / 1e6 AS gap_s
 FROM ordered WHERE prev_time_us IS NOT NULL
 """
+
+TRANSIT_MATCH = f"""
+WITH {DECODED_TRACE_LINES},
+link AS (
+    SELECT run_id, TRY_CAST(trunc(value[1]) AS BIGINT) AS msg_id, port, time_us
+    FROM events WHERE error IS NULL AND regexp_matches(path, '/link\\.out$')
+),
+sent AS (
+    SELECT run_id, msg_id, min(time_us) AS sent_us FROM link WHERE port = 'sent' GROUP BY run_id, msg_id
+),
+received AS (
+    SELECT DISTINCT run_id, msg_id, time_us FROM link WHERE port = 'received'
+)
+SELECT s.run_id, s.msg_id, s.sent_us, min(r.time_us) AS received_us,
+       min(r.time_us) IS NOT NULL AS delivered, (min(r.time_us) - s.sent_us) / 1e6 AS delay_s
+FROM sent s LEFT JOIN received r
+  ON r.run_id = s.run_id AND r.msg_id = s.msg_id AND r.time_us >= s.sent_us
+GROUP BY s.run_id, s.msg_id, s.sent_us
+"""
