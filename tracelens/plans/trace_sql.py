@@ -207,3 +207,42 @@ FROM sent s LEFT JOIN received r
   ON r.run_id = s.run_id AND r.msg_id = s.msg_id AND r.time_us >= s.sent_us
 GROUP BY s.run_id, s.msg_id, s.sent_us
 """
+
+ARRIVAL_RATE_SUMMARY = f"""
+WITH {DECODED_TRACE_LINES},
+arrivals AS (
+    SELECT DISTINCT run_id, time_us, value FROM events
+    WHERE error IS NULL AND file_kind = 'out' AND port = 'entrante'
+),
+stats AS (
+    SELECT run_id, count(*) AS n, min(time_us) AS first_us, max(time_us) AS last_us
+    FROM arrivals GROUP BY run_id
+),
+summary AS (
+    SELECT r.run_id, coalesce(s.n, 0) AS n_arrivals, s.first_us, s.last_us,
+           CASE WHEN coalesce(s.n, 0) >= 2 THEN (s.last_us - s.first_us) / 1e6 / (s.n - 1) END AS mean_gap_s,
+           r.mean_gap_s AS configured_gap_s
+    FROM sim_runs r LEFT JOIN stats s USING (run_id)
+    WHERE r.kind = 'callcentre'
+)
+SELECT run_id, n_arrivals, first_us, last_us, mean_gap_s,
+       CASE WHEN mean_gap_s IS NOT NULL AND mean_gap_s <> 0 THEN 60 / mean_gap_s END AS arrivals_per_min,
+       configured_gap_s
+FROM summary
+"""
+
+ORPHAN_MILESTONES = f"""
+WITH {DECODED_TRACE_LINES},
+centre AS (
+    SELECT run_id, line_no, time_us, port, TRY_CAST(trunc(value[1]) AS BIGINT) AS entity_id
+    FROM events WHERE error IS NULL AND file_kind = 'out'
+      AND run_id IN (SELECT run_id FROM sim_runs WHERE kind = 'callcentre')
+),
+first_arrival AS (
+    SELECT run_id, entity_id, min(time_us) AS t FROM centre WHERE port = 'entrante' GROUP BY run_id, entity_id
+)
+SELECT m.run_id, m.line_no, m.time_us, m.entity_id,
+       CASE m.port WHEN 'atendida' THEN 'served' ELSE 'finished' END AS stage
+FROM centre m LEFT JOIN first_arrival a ON a.run_id = m.run_id AND a.entity_id = m.entity_id
+WHERE m.port IN ('atendida', 'finalizada') AND (a.t IS NULL OR a.t > m.time_us)
+"""
