@@ -140,7 +140,7 @@ def _centre_events(batch: DataFrame, centre_runs: DataFrame) -> DataFrame:
     """Valid events of the ``.out`` files of call-centre runs, as stored."""
     batch = spread_lines(batch, batch.sparkSession.sparkContext.defaultParallelism)
     events = valid_events(decode_trace_lines(batch)).where(F.col("file_kind") == "out")
-    return events.join(F.broadcast(centre_runs.select("run_id")), "run_id", "left_semi").select(
+    return events.join(centre_runs.select("run_id"), "run_id", "left_semi").select(
         *STORE_SCHEMA.fieldNames()
     )
 
@@ -155,6 +155,10 @@ def _report_batch(
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body shared by the report streams.
 
+    The run catalog and the per-run bounds grow with the number of runs, so
+    no join here is hinted to broadcast; adaptive execution broadcasts them
+    when their measured size is small.
+
     ``report(store_events, periods, bounds)`` computes report rows with a
     period index ``k`` from the stored events of the touched runs;
     ``bounds`` gives each run's ``lo_time``, the earliest time whose
@@ -199,12 +203,12 @@ def _report_batch(
 
             incremental.append_to_store(events, batch_id, store_dir, ["run_id"])
             stored = incremental.read_store(spark, store_dir, STORE_SCHEMA).drop(incremental.BATCH_ID)
-            scoped = stored.join(F.broadcast(bounds.select("run_id")), "run_id", "left_semi")
+            scoped = stored.join(bounds.select("run_id"), "run_id", "left_semi")
             rows = report(scoped, periods, bounds)
             block = F.floor(F.col("k") / block_cuts).cast("long")
             changed = (
                 rows.withColumn("block", block)
-                .join(F.broadcast(bounds.select("run_id", "lo_block", "hi_block")), "run_id")
+                .join(bounds.select("run_id", "lo_block", "hi_block"), "run_id")
                 .where(F.col("block").between(F.col("lo_block"), F.col("hi_block")))
                 .drop("k", "lo_block", "hi_block")
             )
@@ -219,7 +223,7 @@ def _report_batch(
 def _latency_rows(stored: DataFrame, periods: DataFrame, bounds: DataFrame) -> DataFrame:
     stages = latency.lifecycle(stored)
     # Milestones before the rewritten blocks cannot change them; arrivals can.
-    stages = stages.join(F.broadcast(bounds.select("run_id", "lo_time")), "run_id").where(
+    stages = stages.join(bounds.select("run_id", "lo_time"), "run_id").where(
         (F.col("stage") == latency.ARRIVED) | (F.col("time_us") >= F.col("lo_time"))
     ).drop("lo_time")
     # The run's last event lies in the newest rewritten block, so the
