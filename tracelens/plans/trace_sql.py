@@ -189,10 +189,11 @@ SELECT run_id, time_us, prev_time_us, (time_us - prev_time_us) / 1e6 AS gap_s
 FROM ordered WHERE prev_time_us IS NOT NULL
 """
 
-TRANSIT_MATCH = f"""
-WITH {DECODED_TRACE_LINES},
+# Valid lines of network link traces, and each sent id matched to its first receipt.
+_LINK_MATCHES = f"""
+{DECODED_TRACE_LINES},
 link AS (
-    SELECT run_id, TRY_CAST(trunc(value[1]) AS BIGINT) AS msg_id, port, time_us
+    SELECT run_id, TRY_CAST(trunc(value[1]) AS BIGINT) AS msg_id, port, time_us, value
     FROM events WHERE error IS NULL AND regexp_matches(path, '/link\\.out$')
 ),
 sent AS (
@@ -200,12 +201,43 @@ sent AS (
 ),
 received AS (
     SELECT DISTINCT run_id, msg_id, time_us FROM link WHERE port = 'received'
+),
+matches AS (
+    SELECT s.run_id, s.msg_id, s.sent_us, min(r.time_us) AS received_us,
+           min(r.time_us) IS NOT NULL AS delivered, (min(r.time_us) - s.sent_us) / 1e6 AS delay_s
+    FROM sent s LEFT JOIN received r
+      ON r.run_id = s.run_id AND r.msg_id = s.msg_id AND r.time_us >= s.sent_us
+    GROUP BY s.run_id, s.msg_id, s.sent_us
+)
+"""
+
+TRANSIT_MATCH = f"""
+WITH {_LINK_MATCHES}
+SELECT run_id, msg_id, sent_us, received_us, delivered, delay_s FROM matches
+"""
+
+LINK_LOSS_DELAY = f"""
+WITH {_LINK_MATCHES},
+stats AS (
+    SELECT run_id, count(*) AS n_sent, count(*) FILTER (WHERE delivered) AS n_delivered,
+           avg(delay_s) AS avg_delay_s, min(delay_s) AS min_delay_s, max(delay_s) AS max_delay_s
+    FROM matches GROUP BY run_id
+),
+receipts AS (
+    SELECT run_id, count(*) AS n_received
+    FROM (SELECT DISTINCT run_id, time_us, value FROM link WHERE port = 'received')
+    GROUP BY run_id
 )
-SELECT s.run_id, s.msg_id, s.sent_us, min(r.time_us) AS received_us,
-       min(r.time_us) IS NOT NULL AS delivered, (min(r.time_us) - s.sent_us) / 1e6 AS delay_s
-FROM sent s LEFT JOIN received r
-  ON r.run_id = s.run_id AND r.msg_id = s.msg_id AND r.time_us >= s.sent_us
-GROUP BY s.run_id, s.msg_id, s.sent_us
+SELECT r.run_id,
+       coalesce(n_sent, 0) AS n_sent,
+       coalesce(n_delivered, 0) AS n_delivered,
+       coalesce(n_sent, 0) - coalesce(n_delivered, 0) AS n_lost,
+       CASE WHEN coalesce(n_sent, 0) > 0 THEN (n_sent - coalesce(n_delivered, 0)) / n_sent END AS loss_rate,
+       avg_delay_s, min_delay_s, max_delay_s,
+       r.link_delay_s AS configured_delay_s,
+       coalesce(n_received, 0) - coalesce(n_delivered, 0) AS extra_receipts
+FROM sim_runs r LEFT JOIN stats USING (run_id) LEFT JOIN receipts USING (run_id)
+WHERE r.kind = 'network'
 """
 
 ARRIVAL_RATE_SUMMARY = f"""
