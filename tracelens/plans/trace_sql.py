@@ -278,3 +278,13 @@ SELECT m.run_id, m.line_no, m.time_us, m.entity_id,
 FROM centre m LEFT JOIN first_arrival a ON a.run_id = m.run_id AND a.entity_id = m.entity_id
 WHERE m.port IN ('atendida', 'finalizada') AND (a.t IS NULL OR a.t > m.time_us)
 """
+
+ROUTE_BY_FLAG = f"""
+WITH {DECODED_TRACE_LINES}
+SELECT run_id, line_no, time_us, TRY_CAST(trunc(value[1]) AS BIGINT) AS entity_id,
+       CASE WHEN len(value) >= 2 THEN value[2] END AS flag,
+       CASE WHEN len(value) < 2 THEN NULL WHEN value[2] = 0 THEN 'non_customer' ELSE 'customer' END AS route
+FROM events
+WHERE error IS NULL AND file_kind = 'out' AND port = 'entrante' AND value[1] >= 0
+  AND run_id IN (SELECT run_id FROM sim_runs WHERE kind = 'callcentre')
+"""
