@@ -288,3 +288,25 @@ FROM events
 WHERE error IS NULL AND file_kind = 'out' AND port = 'entrante' AND value[1] >= 0
   AND run_id IN (SELECT run_id FROM sim_runs WHERE kind = 'callcentre')
 """
+
+DROPPED_CALLS = f"""
+WITH {DECODED_TRACE_LINES},
+centre AS (
+    SELECT run_id, line_no, time_us, port, TRY_CAST(trunc(value[1]) AS BIGINT) AS entity_id
+    FROM events WHERE error IS NULL AND file_kind = 'out'
+      AND run_id IN (SELECT run_id FROM sim_runs WHERE kind = 'callcentre')
+),
+per_id AS (
+    SELECT run_id, entity_id,
+           min(time_us) FILTER (WHERE port = 'entrante') AS arrival_us,
+           count(*) FILTER (WHERE port = 'atendida') AS n_served,
+           max(CASE port WHEN 'entrante' THEN 1 WHEN 'entrada' THEN 2 WHEN 'salida' THEN 3
+                         WHEN 'clientes' THEN 4 WHEN 'noClientes' THEN 4 END) AS stage,
+           arg_max(port, {{'t': time_us, 'l': line_no}}) FILTER (WHERE port IN ('clientes', 'noClientes')) AS routed_port
+    FROM centre GROUP BY run_id, entity_id
+)
+SELECT run_id, entity_id, arrival_us,
+       CASE stage WHEN 1 THEN 'arrived' WHEN 2 THEN 'enqueued' WHEN 3 THEN 'dequeued' WHEN 4 THEN 'routed' END AS last_stage,
+       routed_port
+FROM per_id WHERE arrival_us IS NOT NULL AND n_served = 0
+"""
