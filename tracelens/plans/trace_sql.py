@@ -310,3 +310,20 @@ SELECT run_id, entity_id, arrival_us,
        routed_port
 FROM per_id WHERE arrival_us IS NOT NULL AND n_served = 0
 """
+
+AGENT_REQUEST_COUNTS = f"""
+WITH {DECODED_TRACE_LINES},
+requests AS (
+    SELECT DISTINCT run_id, time_us, value FROM events
+    WHERE error IS NULL AND file_kind = 'out' AND port = 'pedido'
+      AND run_id IN (SELECT run_id FROM sim_runs WHERE kind = 'callcentre')
+),
+per_agent AS (
+    SELECT run_id, TRY_CAST(trunc(value[1]) AS INTEGER) AS agent, count(*) AS n_requests,
+           min(time_us) AS first_us, max(time_us) AS last_us
+    FROM requests GROUP BY run_id, TRY_CAST(trunc(value[1]) AS INTEGER)
+)
+SELECT p.run_id, p.agent, p.n_requests, p.first_us, p.last_us, r.agents AS configured_agents,
+       CASE WHEN r.agents IS NOT NULL THEN p.agent > r.agents END AS beyond_config
+FROM per_agent p LEFT JOIN sim_runs r USING (run_id)
+"""
