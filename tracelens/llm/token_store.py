@@ -18,12 +18,14 @@ when tasks are tried again, on any file system that Spark can reach.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +33,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tracelens.llm.text import ranges
+from tracelens.llm.token_counts import byte_symbols
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-REMEMBERED = 1_000_000
-MARKS = set(".,;:!?")
+SLICE_ROWS = 2_000
+REMEMBERED = 500_000
+# A word and the ASCII marks behind it, which a vocabulary's split takes apart.
+MARKED = re.compile(r"([A-Za-zß-öø-ÿ]+)([!-/:-@\[-`{-~]+)").fullmatch
+# Lower-case Latin words, and the characters that stand for the bytes of their letters in a vocabulary.
+PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
+BYTE_SYMBOLS = {b: c for b, c in byte_symbols().items() if b > 126}
 ID_BYTES = 4
 
 STORE = "part int, chunk int, first long, doc_ids array<{id}>, lengths array<long>, plane_bits int, planes array<binary>"
@@ -47,11 +55,12 @@ class WordEncoder(dict):
     For vocabularies that lower case and drop white space, where a text's ids
     are those of its runs in order.  Runs recur, so their ids are kept, up to
     a number.  A capitalised word has the ids of the same word in lower case,
-    and a word with a mark behind it those of the word, then of the mark.
+    and a word with marks behind it those of the word, then of the marks.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.reset()
 
     def reset(self) -> None:
@@ -60,38 +69,67 @@ class WordEncoder(dict):
         self.new: list[str | tuple[int, int]] = []
         self.ids = np.zeros(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
+        self.met = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Drop the runs met in one slice only; all of them if most recur."""
+        keep = self.met > 1
+        if keep.sum() > REMEMBERED // 2:
+            return self.reset()
+        number = (np.cumsum(keep) - 1).tolist()
+        kept = {run: number[at] for run, at in self.items() if keep[at]}
+        self.clear()
+        self.update(kept)
+        count = np.diff(self.bounds)[keep]
+        self.ids = self.ids[ranges(self.bounds[:-1][keep], count)]
+        self.bounds = np.concatenate(([0], np.cumsum(count)))
+        self.met = np.ones(len(count), np.int64)
+        self.size = len(count)
 
     def __missing__(self, run: str) -> int:
         if "A" <= run[:1] <= "Z" and run.isalpha():
             self[run] = at = self[run[0].lower() + run[1:]]
             return at
         new = run
-        if run[-1:] in MARKS and run[:-1].lower().isalpha():
-            new = self[run[:-1]], self[run[-1]]
+        if marked := MARKED(run):
+            new = self[marked[1]], self[marked[2]]
         self[run] = at = self.size
         self.size += 1
         self.new.append(new)
         return at
 
+    def look_up(self, run: str) -> list[int]:
+        if PLAIN(run):  # nothing to normalise or to split
+            symbols = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            return [x.id for x in self.model.tokenize(symbols)]
+        return self.tokenizer.encode(run, add_special_tokens=False).ids
+
     def learn(self) -> None:
         """Look up the ids of the runs met since the last call."""
-        whole = (x.ids for x in self.tokenizer.encode_batch_fast([x for x in self.new if isinstance(x, str)], add_special_tokens=False))
         known, found = len(self.bounds) - 1, []
         ids_of = lambda at: found[at - known] if at >= known else self.ids[self.bounds[at] : self.bounds[at + 1]].tolist()
         for x in self.new:
-            found.append(next(whole) if isinstance(x, str) else ids_of(x[0]) + ids_of(x[1]))
+            found.append(self.look_up(x) if isinstance(x, str) else ids_of(x[0]) + ids_of(x[1]))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])
+        self.met = np.concatenate([self.met, np.zeros(len(found), np.int64)])
         self.new = []
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where those of each text begin and end."""
         if len(self) > REMEMBERED:
-            self.reset()
-        runs = [np.fromiter(map(self.__getitem__, text.replace("\n", " ").split(" ")), np.int64) for text in texts]
+            self.forget()
+        runs = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = runs.flatten().dictionary_encode()
+        known = np.fromiter(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(coded.dictionary))
         if self.new:
             self.learn()
-        return [self.ids[ranges(self.bounds[run], self.bounds[run + 1] - self.bounds[run])] for run in runs]
+        self.met[known] += 1
+        at = known[np.asarray(coded.indices)]
+        count = np.diff(self.bounds)[at]
+        ends = np.concatenate(([0], np.cumsum(count)))
+        return self.ids[ranges(self.bounds[at], count)], ends[np.asarray(runs.offsets) - runs.offsets[0].as_py()]
 
 
 def to_planes(ids: np.ndarray, plane_bits: int = 8) -> list[bytes]:
@@ -153,13 +191,13 @@ def write_token_store(
                 [("part", pa.int32()), ("chunk", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(batch.schema.field("id").type)),
                  ("lengths", pa.list_(pa.int64())), ("plane_bits", pa.int32()), ("planes", pa.list_(pa.binary()))]
             )
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
-                texts = [x or "" for x in some.column("text").to_pylist()]
-                for doc_id, ids in zip(some.column("id").to_pylist(), encoder.encode(texts)):
+            for at in range(0, len(batch), SLICE_ROWS):
+                some = batch.slice(at, SLICE_ROWS)
+                ids, bounds = encoder.encode(some.column("text"))
+                for doc_id, start, end in zip(some.column("id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     doc_ids.append(doc_id)
-                    pending.append(np.append(ids, np.uint32(end_id)))
-                    size += len(ids) + 1
+                    pending.append(np.append(ids[start:end], np.uint32(end_id)))
+                    size += end - start + 1
                     if size >= CHUNK_IDS:
                         yield row()
                         chunk, first, size, doc_ids, pending = chunk + 1, first + size, 0, [], []
