@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.llm import decontaminate, token_counts, token_store
+from tracelens.llm import decontaminate, mixing, quality, token_counts, token_store
 from tracelens.session import work_dir
 
 
@@ -39,3 +39,13 @@ def store_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
     path = work_dir(spark, "token-store")
     token_store.write_token_store(documents, path, tokenizer("word_bpe_49k.json"), end_id=1)
     return token_store.token_checksums(token_store.read_token_store(spark, path))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents replicated so that small sources count for more, in random order."""
+    return mixing.mix_sources(read(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition, symbols and boilerplate lines of each document, and whether to keep it."""
+    return quality.quality_report(read(spark, data_dir, "documents"))

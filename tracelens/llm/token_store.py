@@ -37,8 +37,8 @@ from tracelens.llm.token_counts import byte_symbols
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-SLICE_ROWS = 2_000
-REMEMBERED = 500_000
+SLICE_ROWS = 1_000
+REMEMBERED = 400_000
 # A word and the ASCII marks behind it, which a vocabulary's split takes apart.
 MARKED = re.compile(r"([A-Za-zß-öø-ÿ]+)([!-/:-@\[-`{-~]+)").fullmatch
 # Lower-case Latin words, and the characters that stand for the bytes of their letters in a vocabulary.
