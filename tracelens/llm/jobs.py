@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracelens.llm import decontaminate, mixing, quality, token_counts, token_store
+from tracelens.llm import decontaminate, language, mixing, quality, token_counts, token_store, toxicity
 from tracelens.session import work_dir
 
 
@@ -49,3 +50,18 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition, symbols and boilerplate lines of each document, and whether to keep it."""
     return quality.quality_report(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them by id."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = language.fold("doc_id", 4) == 2
+    model = language.train(documents.where(~held_out))
+    return language.identify(documents, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the labels of two thirds of them by id."""
+    held_out = lambda c: language.fold(c, 3) == 1
+    scores = toxicity.toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out("id"))
+    return scores.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", "predicted")
