@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import decontaminate, language, mixing, quality, token_counts, token_store, toxicity
+from tracelens.llm import decontaminate, language, mixing, quality, repeated_words, token_counts, token_store, toxicity
 from tracelens.session import work_dir
 
 
@@ -65,3 +65,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = lambda c: language.fold(c, 3) == 1
     scores = toxicity.toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out("id"))
     return scores.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 13 words or more that an earlier one has."""
+    left = repeated_words.remove_repeats(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

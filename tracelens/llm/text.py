@@ -141,3 +141,13 @@ def spans_of(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.diff(np.concatenate(([False], mask, [False])).astype(np.int8))
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
+def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each run of ``width`` neighbouring values, by the run's start."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        span += step
+    return values
