@@ -42,7 +42,7 @@ class RepeatSketch:
 
 def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.ndarray]], expected: int) -> RepeatSketch:
     """Sketch the keys that ``keys_of`` finds in the column ``text``, for about ``expected`` keys."""
-    bits = min(LARGEST_BITS, max(PART_BITS, (8 * expected - 1).bit_length()))
+    bits = min(LARGEST_BITS, max(PART_BITS, (4 * expected - 1).bit_length()))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
