@@ -54,6 +54,7 @@ def test_words_equal_search(spark, rows, width):
 def test_sketch_never_misses_a_repeat(spark):
     texts = spark.createDataFrame([(str(i % 700),) for i in range(1000)], "text string").repartition(7)
     keys = lambda column: [np.array([int(x.as_py()) for x in column], np.uint64)]
-    sketch = sketch_repeats(texts, keys, 1000)
+    sketch = sketch_repeats(texts, keys, 1000, (2, 3))
     found = sketch.may_repeat(np.arange(1000, dtype=np.uint64))
     assert found[:300].all() and found[300:].mean() < 0.05
+    assert (sketch.level(np.arange(300, dtype=np.uint64)) == 1).mean() > 0.95

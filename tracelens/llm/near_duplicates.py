@@ -4,8 +4,9 @@ Two similar sets must share a token among the first few of each, whatever the
 order of all tokens is; a pair is a candidate only if it does so under several
 orders, and only candidates are verified.
 
-1. The first order puts tokens first that a sketch knows to be unique.  Most
-   documents then have nothing to share among their first tokens and are done.
+1. The first order puts rare tokens first, by the levels of a sketch.  Most
+   documents then have only unique tokens ahead and are done, and a passage
+   that many documents share stands last.
    Documents that share one are drawn into clusters, in linear space: each is
    tied to the first document with the token, never to all others.
 2. A cluster's sets meet in blocks of bounded size, each with one common
@@ -35,8 +36,9 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 BLOCK_NODES = 128
 ORDERS = 3
-# The sketch looks at one token in so many; the others count as shared.
+# The sketch counts one token in so many; the others stand last in the first order.
 SKETCHED = 3
+LEVELS = (2, 8, 64, 512)
 BYTES_PER_WORD = 6
 
 
@@ -73,7 +75,7 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
             yield tokens[tokens % np.uint64(SKETCHED) == 0]
 
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sketch = documents.sparkSession.sparkContext.broadcast(sketch_repeats(documents, keys, n_bytes // BYTES_PER_WORD // SKETCHED + 1))
+    sketch = documents.sparkSession.sparkContext.broadcast(sketch_repeats(documents, keys, n_bytes // BYTES_PER_WORD // SKETCHED + 1, LEVELS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,17 +83,19 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
                 tokens, first = token_sets(data, offsets, width)
                 n = np.diff(first)
                 node = span_hash(running_hash(mix(tokens)), first[:-1], first[1:]).view(np.int64)
-                shared = tokens % np.uint64(SKETCHED) != 0
-                shared[~shared] = sketch.value.may_repeat(tokens[~shared])
-                before = np.concatenate(([0], np.cumsum(shared)))
-                rank = before[:-1] - np.repeat(before[first[:-1]], n)
-                room = prefix_length(n, percent) - (n - np.diff(before[first]))
-                ahead = shared & (rank < np.repeat(room, n))
-                open_ = (n > 0) & (room > 0)
+                level = np.full(len(tokens), len(LEVELS), np.int64)
+                counted = np.flatnonzero(tokens % np.uint64(SKETCHED) == 0)
+                level[counted] = sketch.value.level(tokens[counted])
+                # The first tokens by level, then by value; a unique one cannot be shared.
+                rows = np.repeat(np.arange(len(n)), n)
+                order = np.argsort(rows * (len(LEVELS) + 1) + level, kind="stable")
+                ahead = (np.arange(len(tokens)) - np.repeat(first[:-1], n) < np.repeat(prefix_length(n, percent), n)) & (level[order] > 0)
+                bounds = np.concatenate(([0], np.cumsum(ahead)))[first]
+                open_ = np.diff(bounds) > 0
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").slice(row, len(n)), pa.array(n, pa.int64()), pa.array(node, mask=n == 0),
-                        _lists(tokens[ahead], np.concatenate(([0], np.cumsum(ahead)))[first]),
+                        _lists(tokens[order][ahead], bounds),
                         _blobs(tokens[np.repeat(open_, n)], np.where(open_, n, 0)),
                     ],
                     ["id", "n", "node", "ahead", "tokens"],

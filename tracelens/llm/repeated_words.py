@@ -27,6 +27,7 @@ WIDTH = 13
 ANCHOR_WORDS = 7
 # Anchors in a text, at least: one for about so many bytes.
 BYTES_PER_ANCHOR = 24
+CELLS_PER_ANCHOR = 4
 
 
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,7 +58,7 @@ def _anchors(width: int):
 def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Word spans of (id, key) that are windows of a document with a smaller id: ``starts`` and ``counts`` of window starts."""
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sketch = documents.sparkSession.sparkContext.broadcast(sketch_repeats(documents, _anchors(width), n_bytes // BYTES_PER_ANCHOR + 1))
+    sketch = documents.sparkSession.sparkContext.broadcast(sketch_repeats(documents, _anchors(width), CELLS_PER_ANCHOR * n_bytes // BYTES_PER_ANCHOR + 1))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

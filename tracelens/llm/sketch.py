@@ -1,9 +1,10 @@
 """Count-min sketches of hashed keys, built in parts and merged, that tell which keys may repeat.
 
 A sketch has :data:`DEPTH` rows of cells; a key adds to one cell of each row,
-and the least of its cells is never below its count.  Only whether that
-reaches two matters here, so a merged sketch keeps one bit for a cell.  With
-too few cells it marks more keys as repeated, never fewer.
+and the least of its cells is never below its count.  Only the levels that a
+count reaches matter here, so a merged sketch keeps one bit for each level of
+a cell.  With too few cells it puts more keys on a higher level, never on a
+lower one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tracelens.llm.text import mix
 
 DEPTH = 2
 PART_BITS = 20
-# 2**29 cells in each row take 128 MB in all; the sketch that is sent to tasks never exceeds that.
+# Each row has at most 2**29 bits, and so a sketch sent to tasks at most 128 MB.
 LARGEST_BITS = 29
 
 
@@ -31,18 +32,27 @@ class RepeatSketch:
     def __init__(self, bits: int, marks: np.ndarray):
         self.bits, self.marks = bits, marks
 
-    def may_repeat(self, keys: np.ndarray) -> np.ndarray:
-        """True for every key added twice or more, and for few others."""
-        out = np.ones(len(keys), bool)
-        for row in range(DEPTH):
+    def level(self, keys: np.ndarray) -> np.ndarray:
+        """How many of the sketch's levels each key's count may reach; never too few."""
+        out = np.full(len(keys), self.marks.shape[1], np.uint8)
+        for row, levels in enumerate(self.marks):
             at = cells(keys, row, self.bits)
-            out &= (self.marks[row][at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            byte, bit = at >> np.uint64(3), (at & np.uint64(7)).astype(np.uint8)
+            np.minimum(out, sum(marks[byte] >> bit & 1 for marks in levels), out=out)
         return out
 
+    def may_repeat(self, keys: np.ndarray) -> np.ndarray:
+        """True for every key added twice or more, and for few others."""
+        return self.level(keys) > 0
+
+
+def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.ndarray]], n_cells: int, levels: tuple[int, ...] = (2,)) -> RepeatSketch:
+    """Sketch the keys that ``keys_of`` finds in the column ``text``, with about ``n_cells`` cells in a row.
 
-def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.ndarray]], expected: int) -> RepeatSketch:
-    """Sketch the keys that ``keys_of`` finds in the column ``text``, for about ``expected`` keys."""
-    bits = min(LARGEST_BITS, max(PART_BITS, (4 * expected - 1).bit_length()))
+    ``levels`` are rising counts, from 2.
+    """
+    largest = LARGEST_BITS - (len(levels) - 1).bit_length()
+    bits = min(largest, max(PART_BITS, (n_cells - 1).bit_length()))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -61,27 +71,25 @@ def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.n
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
-        key, once, twice = None, None, None
+        key, counts = None, None
 
         def merged() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()), pa.array([np.packbits(twice, bitorder="little").tobytes()], pa.binary())], ["row", "part", "cells"])
+            marks = b"".join(np.packbits(counts >= n, bitorder="little").tobytes() for n in levels)
+            return pa.RecordBatch.from_arrays([pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()), pa.array([marks], pa.binary())], ["row", "part", "cells"])
 
         for batch in batches:
             for row, part, data in zip(*(batch.column(c) for c in ("row", "part", "cells"))):
                 if (row.as_py(), part.as_py()) != key:
                     if key:
                         yield merged()
-                    key, once, twice = (row.as_py(), part.as_py()), np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)
-                at = np.cumsum(np.frombuffer(decompress(data.as_py()), np.uint32))
-                twice[at[once[at]]] = True
-                twice[at[1:][at[1:] == at[:-1]]] = True
-                once[at] = True
+                    key, counts = (row.as_py(), part.as_py()), np.zeros(1 << PART_BITS, np.int64)
+                np.add.at(counts, np.cumsum(np.frombuffer(decompress(data.as_py()), np.uint32)), 1)
         if key:
             yield merged()
 
     schema = "row int, part int, cells binary"
     sent = texts.select("text").mapInArrow(parts, schema)
-    marks = np.zeros((DEPTH, 1 << bits - 3), np.uint8)
+    marks = np.zeros((DEPTH, len(levels), 1 << bits - 3), np.uint8)
     for r in sent.repartition("row", "part").sortWithinPartitions("row", "part").mapInArrow(merge, schema).toLocalIterator():
-        marks[r.row, r.part << PART_BITS - 3 : r.part + 1 << PART_BITS - 3] = np.frombuffer(r.cells, np.uint8)
+        marks[r.row, :, r.part << PART_BITS - 3 : r.part + 1 << PART_BITS - 3] = np.frombuffer(r.cells, np.uint8).reshape(len(levels), -1)
     return RepeatSketch(bits, marks)
