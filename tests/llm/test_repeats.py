@@ -8,6 +8,8 @@ import re
 import numpy as np
 import pytest
 
+from tracelens.llm.repeated_bytes import common_prefix_intervals
+from tracelens.llm.repeated_bytes import remove_repeats as cut_all
 from tracelens.llm.repeated_words import remove_repeats
 from tracelens.llm.sketch import sketch_repeats
 
@@ -58,3 +60,33 @@ def test_sketch_never_misses_a_repeat(spark):
     found = sketch.may_repeat(np.arange(1000, dtype=np.uint64))
     assert found[:300].all() and found[300:].mean() < 0.05
     assert (sketch.level(np.arange(300, dtype=np.uint64)) == 1).mean() > 0.95
+
+
+def cut_bytes(rows, width):
+    texts = [(i, (t or "").encode()) for i, t in rows]
+    first = {}
+    for i, b in texts:
+        if i is not None:
+            for k in range(len(b) - width + 1):
+                first[b[k : k + width]] = min(i, first.get(b[k : k + width], i))
+    for i, b in texts:
+        gone = np.zeros(len(b) + 1, bool)
+        for k in range(len(b) - width + 1):
+            if i is not None and first[b[k : k + width]] < i:
+                gone[k : k + width] = True
+        yield i, len(b), int(gone.sum()), int((gone[:-1] & ~gone[1:]).sum()), bytes(x for x, g in zip(b, gone) if not g)
+
+
+@pytest.mark.parametrize("width", [50, 24])
+def test_bytes_equal_search(spark, rows, width):
+    more = [(i, t and t.replace("a1", "\x00\x00")) for i, t in rows] + [(800, "ab" * 2000), (801, "x" + "ab" * 2000 + "y")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in more], "doc_id long, text string, key string").repartition(5)
+    got = [tuple(r) for r in cut_all(docs, width=width).collect()]
+    order = lambda r: (r[0] is None, r[0] or 0, r[1:])
+    assert sorted(got, key=order) == sorted(cut_bytes(more, width), key=order)
+    assert cut_all(docs.limit(0)).count() == 0
+
+
+def test_common_prefix_intervals():
+    # Suffixes of "banana": a, ana, anana, banana, na, nana.
+    assert sorted(common_prefix_intervals([1, 3, 0, 0, 2], 1)) == [(1, 0, 2), (2, 4, 5), (3, 1, 2)]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import decontaminate, language, mixing, near_duplicates, quality, repeated_words, token_counts, token_store, toxicity
+from tracelens.llm import decontaminate, language, mixing, near_duplicates, quality, repeated_bytes, repeated_words, token_counts, token_store, toxicity
 from tracelens.session import work_dir
 
 
@@ -76,3 +76,9 @@ def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by sharing 85 percent of their four-word shingles, with their group."""
     return near_duplicates.similar_groups(read(spark, data_dir, "documents"))
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes or more that an earlier one has."""
+    left = repeated_bytes.remove_repeats(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
