@@ -34,6 +34,7 @@ def brute(rows):
 @pytest.mark.parametrize("block_nodes", [128, 7])
 def test_groups_equal_all_pairs(spark, monkeypatch, block_nodes):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(near_duplicates, "VISITORS", 2 * block_nodes)
     rng = random.Random(block_nodes)
     some = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
     passage, texts = some(60), []

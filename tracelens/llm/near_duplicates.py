@@ -35,10 +35,9 @@ from tracelens.session import checkpoint_table
 SHINGLE_WORDS = 4
 PERCENT = 85
 BLOCK_NODES = 128
+VISITORS = 256
 ORDERS = 3
-# The sketch counts one token in so many; the others stand last in the first order.
-SKETCHED = 3
-LEVELS = (2, 8, 64, 512)
+LEVELS = (2, 16, 256)
 BYTES_PER_WORD = 6
 
 
@@ -71,11 +70,10 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
     def keys(texts: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in byte_slices(texts):
-            tokens, _ = token_sets(data, offsets, width)
-            yield tokens[tokens % np.uint64(SKETCHED) == 0]
+            yield token_sets(data, offsets, width)[0]
 
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sketch = documents.sparkSession.sparkContext.broadcast(sketch_repeats(documents, keys, n_bytes // BYTES_PER_WORD // SKETCHED + 1, LEVELS))
+    sketch = documents.sparkSession.sparkContext.broadcast(sketch_repeats(documents, keys, n_bytes // BYTES_PER_WORD + 1, LEVELS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +81,7 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
                 tokens, first = token_sets(data, offsets, width)
                 n = np.diff(first)
                 node = span_hash(running_hash(mix(tokens)), first[:-1], first[1:]).view(np.int64)
-                level = np.full(len(tokens), len(LEVELS), np.int64)
-                counted = np.flatnonzero(tokens % np.uint64(SKETCHED) == 0)
-                level[counted] = sketch.value.level(tokens[counted])
+                level = sketch.value.level(tokens).astype(np.int64)
                 # The first tokens by level, then by value; a unique one cannot be shared.
                 rows = np.repeat(np.arange(len(n)), n)
                 order = np.argsort(rows * (len(LEVELS) + 1) + level, kind="stable")
@@ -152,10 +148,13 @@ def similar_pairs(sets: list[np.ndarray], groups: list[int], percent: int) -> It
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links between the members (cluster, block, node, root, tokens) of each block."""
+    """Links between the members (cluster, block, visits, node, root, tokens) of each block.
+
+    Visitors from other blocks meet the block's own members, some at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, sets, roots = None, {}, {}
+        key, sets, roots, own = None, {}, {}, 0
 
         def linked() -> pa.RecordBatch:
             nodes = list(sets)
@@ -163,18 +162,23 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([nodes[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            clusters, blocks, nodes, own = (batch.column(c).to_pylist() for c in ("cluster", "block", "node", "root"))
+            clusters, blocks, visits, nodes, root = (batch.column(c).to_pylist() for c in ("cluster", "block", "visits", "node", "root"))
             for i, tokens in enumerate(batch.column("tokens")):
                 if (clusters[i], blocks[i]) != key:
                     if len(sets) > 1:
                         yield linked()
-                    key, sets, roots = (clusters[i], blocks[i]), {}, {}
+                    key, sets, roots, own = (clusters[i], blocks[i]), {}, {}, 0
+                if len(sets) - own >= VISITORS:
+                    yield linked()
+                    for node in list(sets)[own:]:
+                        del sets[node]
                 if nodes[i] not in sets:
-                    sets[nodes[i]], roots[nodes[i]] = np.frombuffer(tokens.as_py(), np.uint64), own[i]
+                    sets[nodes[i]], roots[nodes[i]] = np.frombuffer(tokens.as_py(), np.uint64), root[i]
+                    own += not visits[i]
         if len(sets) > 1:
             yield linked()
 
-    spread = members.select("cluster", "block", "node", "root", "tokens").repartition("cluster", "block").sortWithinPartitions("cluster", "block")
+    spread = members.select("cluster", "block", "visits", "node", "root", "tokens").repartition("cluster", "block").sortWithinPartitions("cluster", "block", "visits")
     return spread.mapInArrow(run, "a long, b long")
 
 
@@ -199,8 +203,9 @@ def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
     sets = signatures.where("octet_length(tokens) > 0").select("node", "tokens").join(clusters, "node").join(blocks, "cluster")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own_block = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    placed = sets.withColumn("root", F.col("node")).withColumn("block", F.explode(F.when(F.col("node") == F.col("cluster"), all_blocks).otherwise(own_block)))
+    home = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    visits = F.col("block") != home
+    placed = sets.withColumn("root", F.col("node")).withColumn("block", F.explode(F.when(F.col("node") == F.col("cluster"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
     links = checkpoint_table(spark, _links(placed, percent), "links")
     groups = connected_components(links)
 
@@ -213,7 +218,7 @@ def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
         open_ = roots.where("apart").select("cluster").distinct()
         if not open_.isEmpty():
             again = signatures.where("octet_length(tokens) > 0").select("node", "tokens").join(roots.join(open_, "cluster"), "node")
-            again = again.withColumn("block", F.explode(F.when(F.col("apart"), all_blocks).otherwise(own_block)))
+            again = again.withColumn("block", F.explode(F.when(F.col("apart"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
             groups = connected_components(links.unionByName(_links(again, percent)))
 
     known = signatures.select("id", "n", "node").join(groups, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
