@@ -34,8 +34,9 @@ from tracelens.session import checkpoint_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-BLOCK_NODES = 128
-VISITORS = 256
+BLOCK_NODES = 1024
+VISITORS = 512
+PARITY_BITS = 4096
 ORDERS = 3
 LEVELS = (2, 16, 256)
 BYTES_PER_WORD = 6
@@ -113,9 +114,11 @@ def _blobs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 def similar_pairs(sets: list[np.ndarray], groups: list[int], percent: int) -> Iterator[tuple[int, int]]:
     """Similar pairs that connect all sets connected by any similar pair; equal ``groups`` are connected already."""
-    n = np.array([len(s) for s in sets])
-    small, large = np.minimum.outer(n, n), np.maximum.outer(n, n)
-    candidate = np.triu(100 * small >= percent * large, 1)
+    n = np.array([len(s) for s in sets], np.int32)
+    candidate = np.triu(100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n), 1)
+    # Tokens flip bits: two sets differ in no fewer tokens than their bits do, and similar sets in few.
+    flipped = np.stack([1 - 2 * (np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.float32) for s in sets])
+    candidate &= (PARITY_BITS - flipped @ flipped.T) / 2 * (100 + percent) <= np.add.outer(n, n) * (100 - percent)
     ahead = prefix_length(n, percent)
     for order in range(ORDERS):
         parts = [mix(s ^ np.uint64(order + 1)) for s in sets]
