@@ -22,8 +22,8 @@ TIME_PATTERN = rf"^{_FIELD}:{_FIELD}:{_FIELD}:{_FIELD}(?::{_FIELD})?$"
 SCALAR_PATTERN = rf"^{NUMBER}$"
 TUPLE_PATTERN = rf"^\[\s*{NUMBER}(?:\s*,\s*{NUMBER})*\s*\]$"
 
-# name(n) or name(a,b,...)(n)
-ADDRESS_PATTERN = r"^([^()\s,]+)(?:\((-?[0-9]+(?:,-?[0-9]+)*)\))?\(([0-9]+)\)$"
+# name(n) or name(a,b,...)(n), with two coordinates or more
+ADDRESS_PATTERN = r"^([^()\s,]+)(?:\((-?[0-9]+(?:,-?[0-9]+)+)\))?\(([0-9]+)\)$"
 
 
 def _as_column(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.operators.latency import report_cuts
+from tracelens.operators.latency import STAGE_PORTS, report_cuts
 
 
 def throughput_report(
@@ -37,7 +37,7 @@ def throughput_report(
             F.count_if(F.col("port") == solved_port).alias("_solved"),
         )
     )
-    cuts = report_cuts(events, periods)
+    cuts = report_cuts(events.where(F.col("port").isin(list(STAGE_PORTS))), periods)
     filled = cuts.join(counted, ["run_id", "k"], "left").select(
         "run_id",
         "k",

@@ -16,7 +16,7 @@ I, ``*``, @ time model_origin model_dest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions import decode, paths
@@ -37,7 +37,6 @@ def parse_index_lines(index_lines: DataFrame) -> DataFrame:
     The header is each file's first line.  A relative path is replaced by the
     index file's folder and the path's last segment.
     """
-    first = Window.partitionBy("path")
     text = F.col("line")
     pos = F.instr(text, INDEX_SEPARATOR)
     component = F.trim(F.when(pos > 0, F.substring(text, F.lit(1), pos - 1)))
@@ -47,8 +46,7 @@ def parse_index_lines(index_lines: DataFrame) -> DataFrame:
     )
     ok = (pos > 0) & (component != "") & (given != "")
     return (
-        index_lines.withColumn("_first", F.min("line_no").over(first))
-        .where(F.col("line_no") > F.col("_first"))
+        index_lines.where(F.col("line_no") > 1)
         .select(
             paths.run_id("path").alias("run_id"),
             F.col("path").alias("index_path"),

@@ -68,33 +68,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-LINE_TABLES = {"trace_lines", "log_index", "log_lines", "val_lines", "model_lines"}
-# Line tables that grow with simulated time and grid size; index and model
-# files are written by hand and stay small, so spreading them would only
-# add a shuffle.
-BULK_LINE_TABLES = {"trace_lines", "log_lines", "val_lines"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table, ``<data_dir>/<name>.parquet``, with its declared schema.
-
-    Bulk line tables are the input of text decoding, the costliest per-row
-    work of every job.  When such a table is stored in fewer file splits than the
-    cluster has task slots (one large row group, say), its rows are spread
-    by a hash of ``(path, line_no)`` first, so decoding runs on every slot;
-    a table stored as many files keeps its scan partitions untouched.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if name in BULK_LINE_TABLES:
-        df = spread_lines(df, spark.sparkContext.defaultParallelism)
-    return df
-
-
-def spread_lines(lines: DataFrame, slots: int) -> DataFrame:
-    """``lines`` hash-partitioned on ``(path, line_no)`` when it has fewer than ``slots`` partitions."""
-    if lines.rdd.getNumPartitions() >= slots:
-        return lines
-    return lines.repartition(slots, "path", "line_no")
+    """Read one stored table, ``<data_dir>/<name>.parquet``, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def table_path(data_dir: str, name: str) -> str:

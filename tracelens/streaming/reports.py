@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracelens.functions import paths
 from tracelens.operators import latency, throughput
 from tracelens.sources import logs
-from tracelens.sources.tables import LINES, spread_lines
+from tracelens.sources.tables import LINES
 from tracelens.sources.traces import EVENT_COLUMNS, decode_trace_lines, valid_events
 from tracelens.streaming import incremental
 
@@ -137,9 +137,9 @@ def read_ingested_traces(spark: SparkSession, events_dir: str) -> DataFrame:
 
 
 def _centre_events(batch: DataFrame, centre_runs: DataFrame) -> DataFrame:
-    """Valid events of the ``.out`` files of call-centre runs, as stored."""
-    batch = spread_lines(batch, batch.sparkSession.sparkContext.defaultParallelism)
-    events = valid_events(decode_trace_lines(batch)).where(F.col("file_kind") == "out")
+    """Valid events of call-centre runs on the ports that set a report's cuts, as stored."""
+    reported = (F.col("file_kind") == "out") & F.col("port").isin(list(latency.STAGE_PORTS))
+    events = valid_events(decode_trace_lines(batch)).where(reported)
     return events.join(centre_runs.select("run_id"), "run_id", "left_semi").select(
         *STORE_SCHEMA.fieldNames()
     )
@@ -328,8 +328,7 @@ def _log_batch(store_dir: str, out_dir: str) -> Callable[[DataFrame, int], None]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spread = spread_lines(batch, spark.sparkContext.defaultParallelism)
-        keyed = spread.withColumn("run_key", F.coalesce(paths.run_id("path"), F.lit(""))).persist()
+        keyed = batch.withColumn("run_key", F.coalesce(paths.run_id("path"), F.lit(""))).persist()
         try:
             new_index = keyed.where(F.col("source") == INDEX_SOURCE).drop("source")
             new_logs = keyed.where(F.col("source") == LOG_SOURCE).drop("source")
@@ -357,7 +356,8 @@ def _log_batch(store_dir: str, out_dir: str) -> Callable[[DataFrame, int], None]
             messages = logs.type_messages(
                 logs.split_log_lines(log_lines.select("path", "line_no", "line"), scoped_index)
             ).withColumn("quarantine", F.col("error").isNotNull())
-            incremental.overwrite_partitions(messages, out_dir, ["run_id", "quarantine"])
+            # A run is replaced whole: rows of either kind may be gone.
+            incremental.overwrite_partitions(messages, out_dir, ["run_id"])
         finally:
             keyed.unpersist()
 
@@ -374,7 +374,7 @@ def log_ingest_stream(
     entry arrives; a later entry for the same component replaces an earlier
     one.  Each micro-batch rewrites the message partitions of the runs it
     touched, so replays neither lose nor repeat a row; rows with ``error``
-    set go to the ``quarantine=true`` partitions.
+    set have ``quarantine`` true.
     """
     both = index_lines.withColumn("source", F.lit(INDEX_SOURCE)).unionByName(
         log_lines.withColumn("source", F.lit(LOG_SOURCE))
