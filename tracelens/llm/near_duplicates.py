@@ -9,10 +9,13 @@ orders, and only candidates are verified.
    that many documents share stands last.
    Documents that share one are drawn into clusters, in linear space: each is
    tied to the first document with the token, never to all others.
-2. A cluster's sets meet in blocks of bounded size, each with one common
-   pivot.  The other orders are intersected there, and the remaining
-   candidates verified unless they are already connected.
-3. What a large cluster leaves unconnected visits all its blocks, so that
+2. Chance ties join unrelated documents into clusters that grow with the
+   corpus.  So each is drawn anew from tokens that come first under a second
+   order, among sets of similar size only.
+3. A cluster's sets meet in blocks of bounded size, each with one common
+   pivot.  More orders are intersected there, and the remaining candidates
+   verified unless they are already connected.
+4. What a large cluster leaves unconnected visits all its blocks, so that
    every pair that could still add a link is tried.
 
 Equal sets are one node throughout.
@@ -20,6 +23,7 @@ Equal sets are one node throughout.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,8 +58,9 @@ def token_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
     start = ranges(words.first[:-1], count)
     rows = np.repeat(np.arange(len(n)), count)
     tokens = span_hash(running, start, np.minimum(start + width, words.first[1:][rows]))
-    order = np.lexsort((tokens, rows))
-    tokens, rows = tokens[order], rows[order]
+    bounds = np.concatenate(([0], np.cumsum(count))).tolist()
+    for a, b in zip(bounds, bounds[1:]):
+        tokens[a:b].sort()
     new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (rows[1:] != rows[:-1])
     return tokens[new], np.searchsorted(rows[new], np.arange(len(n) + 1))
@@ -66,6 +71,13 @@ def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
     return n - -(-percent * n // 100) + 1
 
 
+def first_under(tokens: np.ndarray, count: int, order: int) -> np.ndarray:
+    """Where the ``count`` first tokens of a set stand, under one of several hashed orders."""
+    if count >= len(tokens):
+        return np.arange(len(tokens))
+    return np.argpartition(mix(tokens ^ np.uint64(order + 1)), count - 1)[:count]
+
+
 def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Each document's set as a node, with its tokens and first tokens if another set could be similar."""
 
@@ -89,17 +101,22 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
                 ahead = (np.arange(len(tokens)) - np.repeat(first[:-1], n) < np.repeat(prefix_length(n, percent), n)) & (level[order] > 0)
                 bounds = np.concatenate(([0], np.cumsum(ahead)))[first]
                 open_ = np.diff(bounds) > 0
+                second = [np.zeros(0, np.int64)] * len(n)
+                for i in np.flatnonzero(open_):
+                    at = first[i] + first_under(tokens[first[i] : first[i + 1]], prefix_length(n[i], percent), 0)
+                    second[i] = at[level[at] > 0]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").slice(row, len(n)), pa.array(n, pa.int64()), pa.array(node, mask=n == 0),
                         _lists(tokens[order][ahead], bounds),
+                        _lists(tokens[np.concatenate([np.zeros(0, np.int64), *second])], np.cumsum([0, *map(len, second)])),
                         _blobs(tokens[np.repeat(open_, n)], np.where(open_, n, 0)),
                     ],
-                    ["id", "n", "node", "ahead", "tokens"],
+                    ["id", "n", "node", "ahead", "second", "tokens"],
                 )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"id {kind}, n long, node long, ahead array<long>, tokens binary")
+    return documents.mapInArrow(run, f"id {kind}, n long, node long, ahead array<long>, second array<long>, tokens binary")
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -121,8 +138,7 @@ def similar_pairs(sets: list[np.ndarray], groups: list[int], percent: int) -> It
     candidate &= (PARITY_BITS - flipped @ flipped.T) / 2 * (100 + percent) <= np.add.outer(n, n) * (100 - percent)
     ahead = prefix_length(n, percent)
     for order in range(ORDERS):
-        parts = [mix(s ^ np.uint64(order + 1)) for s in sets]
-        parts = [np.partition(p, k - 1)[:k] if k < len(p) else p for p, k in zip(parts, ahead)]
+        parts = [s[first_under(s, k, order)] for s, k in zip(sets, ahead)]
         _, column = np.unique(np.concatenate(parts), return_inverse=True)
         row = np.repeat(np.arange(len(sets)), [len(p) for p in parts])
         common = np.zeros((len(sets), len(sets)), bool)
@@ -185,6 +201,33 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return spread.mapInArrow(run, "a long, b long")
 
 
+def _drawn(tokens: DataFrame) -> DataFrame:
+    """Clusters (``root``) of the members of ``tokens`` (member, token) that tokens tie together."""
+    least = tokens.groupBy("token").agg(F.min("member").alias("least"), F.max("member").alias("most")).where("least <> most").select("token", "least")
+    return connected_components(tokens.join(least, "token").select(F.col("member").alias("a"), F.col("least").alias("b")))
+
+
+def _clusters(signatures: DataFrame, percent: int) -> DataFrame:
+    """Clusters that hold both sets of every similar pair: node, cluster, whether the node is its pivot.
+
+    Sizes are cut into bands so wide that similar sets are in the same or in
+    neighbouring ones.  A set joins clusters of its own band and of the next;
+    a cluster whose sets are all from the band below repeats one of that band.
+    """
+    spark = signatures.sparkSession
+    first = checkpoint_table(spark, _drawn(signatures.select(F.col("node").alias("member"), F.explode("ahead").alias("token"))), "candidates")
+    own = F.floor(F.log("n") / F.lit(math.log(100 / percent) + 1e-9))
+    drawn = signatures.select("node", "n", "second").join(first.withColumnRenamed("node", "member"), F.col("node") == F.col("member"))
+    drawn = drawn.select("node", "second", "root", own.alias("own"), F.explode(F.array(own, own + 1)).alias("band"))
+    member = F.xxhash64("node", "band").alias("member")
+    tied = drawn.select(member, "root", "band", F.explode("second").alias("token")).select("member", F.xxhash64("root", "band", "token").alias("token"))
+    members = drawn.select(member, "node", (F.col("own") == F.col("band")).alias("own")).distinct()
+    clusters = members.join(_drawn(tied).select(F.col("node").alias("member"), F.col("root").alias("cluster")), "member")
+    clusters = checkpoint_table(spark, clusters, "clusters")
+    needed = clusters.where("own").select("cluster").distinct()
+    return clusters.join(needed, "cluster").select("node", "cluster", (F.col("member") == F.col("cluster")).alias("pivot"))
+
+
 def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The group of each document under links of at least ``percent`` percent Jaccard similarity.
 
@@ -198,25 +241,21 @@ def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signatures = checkpoint_table(spark, _signatures(rows, width, percent), "signatures")
 
-    # Clusters of sets that share a first token, each tied to the smallest with that token.
-    first = signatures.select("node", F.explode("ahead").alias("token"))
-    least = first.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most").select("token", "least")
-    clusters = connected_components(first.join(least, "token").select(F.col("node").alias("a"), F.col("least").alias("b")))
-    clusters = checkpoint_table(spark, clusters.withColumnRenamed("root", "cluster"), "clusters")
+    clusters = _clusters(signatures, percent)
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
     sets = signatures.where("octet_length(tokens) > 0").select("node", "tokens").join(clusters, "node").join(blocks, "cluster")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     home = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     visits = F.col("block") != home
-    placed = sets.withColumn("root", F.col("node")).withColumn("block", F.explode(F.when(F.col("node") == F.col("cluster"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
+    placed = sets.withColumn("root", F.col("node")).withColumn("block", F.explode(F.when(F.col("pivot"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
     links = checkpoint_table(spark, _links(placed, percent), "links")
     groups = connected_components(links)
 
     large = blocks.where("blocks > 1")
     if not large.isEmpty():
         # In clusters of several blocks, all that is not connected to the pivot meets every block.
-        roots = clusters.join(large, "cluster").join(groups, "node", "left").select("cluster", "blocks", "node", F.coalesce("root", "node").alias("root"))
-        pivots = roots.where("node = cluster").select("cluster", F.col("root").alias("pivot_root"))
+        roots = clusters.join(large, "cluster").join(groups, "node", "left").select("cluster", "blocks", "node", "pivot", F.coalesce("root", "node").alias("root"))
+        pivots = roots.where("pivot").select("cluster", F.col("root").alias("pivot_root"))
         roots = checkpoint_table(spark, roots.join(pivots, "cluster").withColumn("apart", F.col("root") != F.col("pivot_root")), "roots")
         open_ = roots.where("apart").select("cluster").distinct()
         if not open_.isEmpty():
