@@ -243,12 +243,14 @@ def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     clusters = _clusters(signatures, percent)
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
-    sets = signatures.where("octet_length(tokens) > 0").select("node", "tokens").join(clusters, "node").join(blocks, "cluster")
+    # Which sets meet where is settled before their tokens are moved.
+    tokens = signatures.where("octet_length(tokens) > 0").select("node", "tokens")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     home = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     visits = F.col("block") != home
-    placed = sets.withColumn("root", F.col("node")).withColumn("block", F.explode(F.when(F.col("pivot"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
-    links = checkpoint_table(spark, _links(placed, percent), "links")
+    placed = clusters.join(blocks, "cluster").select("cluster", "blocks", "node", F.col("node").alias("root"), F.explode(F.when(F.col("pivot"), all_blocks).otherwise(F.array(home))).alias("block"))
+    placed = checkpoint_table(spark, placed.withColumn("visits", visits), "placed")
+    links = checkpoint_table(spark, _links(tokens.join(placed, "node"), percent), "links")
     groups = connected_components(links)
 
     large = blocks.where("blocks > 1")
@@ -259,9 +261,9 @@ def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
         roots = checkpoint_table(spark, roots.join(pivots, "cluster").withColumn("apart", F.col("root") != F.col("pivot_root")), "roots")
         open_ = roots.where("apart").select("cluster").distinct()
         if not open_.isEmpty():
-            again = signatures.where("octet_length(tokens) > 0").select("node", "tokens").join(roots.join(open_, "cluster"), "node")
-            again = again.withColumn("block", F.explode(F.when(F.col("apart"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
-            groups = connected_components(links.unionByName(_links(again, percent)))
+            again = roots.join(open_, "cluster").withColumn("block", F.explode(F.when(F.col("apart"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
+            again = checkpoint_table(spark, again, "visits")
+            groups = connected_components(links.unionByName(_links(tokens.join(again, "node"), percent)))
 
     known = signatures.select("id", "n", "node").join(groups, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
     smallest = known.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
