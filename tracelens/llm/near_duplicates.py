@@ -18,7 +18,7 @@ orders, and only candidates are verified.
 4. What a large cluster leaves unconnected visits all its blocks, so that
    every pair that could still add a link is tried.
 
-Equal sets are one node throughout.
+Equal sets are one node throughout, and only one of them is moved to a block.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ PARITY_BITS = 4096
 ORDERS = 3
 LEVELS = (2, 16, 256)
 BYTES_PER_WORD = 6
+# Tables of a few numbers in each row go to every task up to this many rows, and through a shuffle beyond.
+BROADCAST_ROWS = 1_000_000
 
 
 def token_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,6 +203,11 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return spread.mapInArrow(run, "a long, b long")
 
 
+def _beside(table: DataFrame) -> DataFrame:
+    """A stored table to join with wide rows, which then stay where they are unless the table is large."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _drawn(tokens: DataFrame) -> DataFrame:
     """Clusters (``root``) of the members of ``tokens`` (member, token) that tokens tie together."""
     least = tokens.groupBy("token").agg(F.min("member").alias("least"), F.max("member").alias("most")).where("least <> most").select("token", "least")
@@ -208,24 +215,26 @@ def _drawn(tokens: DataFrame) -> DataFrame:
 
 
 def _clusters(signatures: DataFrame, percent: int) -> DataFrame:
-    """Clusters that hold both sets of every similar pair: node, cluster, whether the node is its pivot.
+    """Clusters that hold both sets of every similar pair: node, a row with its set, cluster, whether the node is its pivot.
 
     Sizes are cut into bands so wide that similar sets are in the same or in
     neighbouring ones.  A set joins clusters of its own band and of the next;
     a cluster whose sets are all from the band below repeats one of that band.
     """
     spark = signatures.sparkSession
-    first = checkpoint_table(spark, _drawn(signatures.select(F.col("node").alias("member"), F.explode("ahead").alias("token"))), "candidates")
+    first = _drawn(signatures.select(F.col("node").alias("member"), F.explode("ahead").alias("token")))
+    holders = signatures.where("size(ahead) > 0").groupBy("node").agg(F.min("row").alias("row"))
+    first = checkpoint_table(spark, first.join(holders, "node"), "candidates")
     own = F.floor(F.log("n") / F.lit(math.log(100 / percent) + 1e-9))
-    drawn = signatures.select("node", "n", "second").join(first.withColumnRenamed("node", "member"), F.col("node") == F.col("member"))
-    drawn = drawn.select("node", "second", "root", own.alias("own"), F.explode(F.array(own, own + 1)).alias("band"))
+    drawn = signatures.select("row", "n", "second").join(_beside(first), "row")
+    drawn = drawn.select("row", "node", "second", "root", own.alias("own"), F.explode(F.array(own, own + 1)).alias("band"))
     member = F.xxhash64("node", "band").alias("member")
     tied = drawn.select(member, "root", "band", F.explode("second").alias("token")).select("member", F.xxhash64("root", "band", "token").alias("token"))
-    members = drawn.select(member, "node", (F.col("own") == F.col("band")).alias("own")).distinct()
+    members = drawn.select(member, "node", "row", (F.col("own") == F.col("band")).alias("own"))
     clusters = members.join(_drawn(tied).select(F.col("node").alias("member"), F.col("root").alias("cluster")), "member")
     clusters = checkpoint_table(spark, clusters, "clusters")
     needed = clusters.where("own").select("cluster").distinct()
-    return clusters.join(needed, "cluster").select("node", "cluster", (F.col("member") == F.col("cluster")).alias("pivot"))
+    return clusters.join(needed, "cluster").select("node", "row", "cluster", (F.col("member") == F.col("cluster")).alias("pivot"))
 
 
 def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -239,31 +248,32 @@ def similar_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signatures = checkpoint_table(spark, _signatures(rows, width, percent), "signatures")
+    signatures = _signatures(rows, width, percent).withColumn("row", F.monotonically_increasing_id())
+    signatures = checkpoint_table(spark, signatures, "signatures")
 
     clusters = _clusters(signatures, percent)
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
     # Which sets meet where is settled before their tokens are moved.
-    tokens = signatures.where("octet_length(tokens) > 0").select("node", "tokens")
+    tokens = signatures.where("octet_length(tokens) > 0").select("row", "tokens")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     home = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     visits = F.col("block") != home
-    placed = clusters.join(blocks, "cluster").select("cluster", "blocks", "node", F.col("node").alias("root"), F.explode(F.when(F.col("pivot"), all_blocks).otherwise(F.array(home))).alias("block"))
+    placed = clusters.join(blocks, "cluster").select("cluster", "blocks", "node", "row", F.col("node").alias("root"), F.explode(F.when(F.col("pivot"), all_blocks).otherwise(F.array(home))).alias("block"))
     placed = checkpoint_table(spark, placed.withColumn("visits", visits), "placed")
-    links = checkpoint_table(spark, _links(tokens.join(placed, "node"), percent), "links")
+    links = checkpoint_table(spark, _links(tokens.join(_beside(placed), "row"), percent), "links")
     groups = connected_components(links)
 
     large = blocks.where("blocks > 1")
     if not large.isEmpty():
         # In clusters of several blocks, all that is not connected to the pivot meets every block.
-        roots = clusters.join(large, "cluster").join(groups, "node", "left").select("cluster", "blocks", "node", "pivot", F.coalesce("root", "node").alias("root"))
+        roots = clusters.join(large, "cluster").join(groups, "node", "left").select("cluster", "blocks", "node", "row", "pivot", F.coalesce("root", "node").alias("root"))
         pivots = roots.where("pivot").select("cluster", F.col("root").alias("pivot_root"))
         roots = checkpoint_table(spark, roots.join(pivots, "cluster").withColumn("apart", F.col("root") != F.col("pivot_root")), "roots")
         open_ = roots.where("apart").select("cluster").distinct()
         if not open_.isEmpty():
             again = roots.join(open_, "cluster").withColumn("block", F.explode(F.when(F.col("apart"), all_blocks).otherwise(F.array(home)))).withColumn("visits", visits)
             again = checkpoint_table(spark, again, "visits")
-            groups = connected_components(links.unionByName(_links(tokens.join(again, "node"), percent)))
+            groups = connected_components(links.unionByName(_links(tokens.join(_beside(again), "row"), percent)))
 
     known = signatures.select("id", "n", "node").join(groups, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
     smallest = known.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))

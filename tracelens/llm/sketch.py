@@ -66,7 +66,9 @@ def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.n
                 for cell in np.split(at, bounds[1:]) if len(at) else []:
                     rows.append(row)
                     numbers.append(int(cell[0]) >> PART_BITS)
-                    data.append(compress(np.diff(cell & np.uint64((1 << PART_BITS) - 1), prepend=np.uint64(0)).astype(np.uint32).tobytes()))
+                    gaps = np.diff(cell & np.uint64((1 << PART_BITS) - 1), prepend=np.uint64(0)).astype("<u4")
+                    # Byte by byte: all but the low bytes are mostly zero.
+                    data.append(compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(numbers, pa.int32()), pa.array(data, pa.binary())], ["row", "part", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +85,8 @@ def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.n
                     if key:
                         yield merged()
                     key, counts = (row.as_py(), part.as_py()), np.zeros(1 << PART_BITS, np.int64)
-                np.add.at(counts, np.cumsum(np.frombuffer(decompress(data.as_py()), np.uint32)), 1)
+                gaps = np.frombuffer(decompress(data.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4")
+                np.add.at(counts, np.cumsum(gaps), 1)
         if key:
             yield merged()
 
