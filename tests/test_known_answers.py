@@ -133,7 +133,7 @@ def _readings(spark, obstacles):
                                 "grid_id string, row int, col int, material string, mu double")
     mats = spark.createDataFrame([("air", AIR)], "material string, mu double")
     built = grid.build_grid(specs, obs, mats)
-    return {r.row: r for r in grid.radiography_scan(built).collect()}, built
+    return {r.row: r for r in grid.radiography_scan(grid.cells_of_layers(built)).collect()}, built
 
 
 def test_grid_depths(spark):

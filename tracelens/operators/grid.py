@@ -58,23 +58,23 @@ def grid_cells(specs: DataFrame) -> DataFrame:
 
     Rows are generated first and hash-redistributed over the cluster's cores
     before columns are generated, so a single large grid is not built by one
-    task.  The explicit partition count keeps adaptive execution from merging
-    the (tiny) row table back into one partition.
+    task.  The explicit partition count, the session's, keeps adaptive execution
+    from merging the (tiny) row table back into one partition.
     """
     spark = specs.sparkSession
     rows = _grid_specs(specs).where((F.col("n_rows") > 0) & (F.col("n_cols") > 0)).withColumn(
         "row", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1))
     )
-    spread = rows.repartition(spark.sparkContext.defaultParallelism, "grid_id", "row")
+    spread = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "grid_id", "row")
     return spread.withColumn("col", F.explode(F.sequence(F.lit(0), F.col("n_cols") - 1)))
 
 
-def build_grid(specs: DataFrame, obstacles: DataFrame, materials: DataFrame) -> DataFrame:
-    """Dense two-layer grids: ``grid_id, row, col, layer, value``.
+def dense_cells(specs: DataFrame, obstacles: DataFrame, materials: DataFrame) -> DataFrame:
+    """Every cell of every grid: ``grid_id, row, col, mu, i0``.
 
-    Layer 0 is the intensity in column 0 and 0.0 elsewhere.  Layer 1 is the
-    largest usable obstacle coefficient of the cell, else the grid default.
-    Obstacles outside their grid are ignored.
+    ``mu`` is the largest usable obstacle coefficient of the cell, else the
+    grid default; ``i0`` the source intensity of its grid.  Obstacles outside
+    their grid are ignored.
     """
     cells = grid_cells(specs)
     coefs = (
@@ -84,19 +84,28 @@ def build_grid(specs: DataFrame, obstacles: DataFrame, materials: DataFrame) ->
         .agg(F.max("coef").alias("_coef"))
     )
     dense = cells.join(coefs, ["grid_id", "row", "col"], "left")
-    layer0 = F.when(F.col("col") == 0, F.col("intensity")).otherwise(F.lit(0.0))
-    layer1 = F.coalesce(F.col("_coef"), F.col("default_mu"))
-    return dense.select(
+    mu = F.coalesce("_coef", "default_mu")
+    return dense.select("grid_id", "row", "col", mu.alias("mu"), F.col("intensity").alias("i0"))
+
+
+def build_grid(specs: DataFrame, obstacles: DataFrame, materials: DataFrame) -> DataFrame:
+    """Dense two-layer grids: ``grid_id, row, col, layer, value``.
+
+    Layer 0 is the intensity in column 0 and 0.0 elsewhere, layer 1 the
+    coefficient of :func:`dense_cells`.
+    """
+    layer0 = F.when(F.col("col") == 0, F.col("i0")).otherwise(F.lit(0.0))
+    return dense_cells(specs, obstacles, materials).select(
         "grid_id", "row", "col",
         F.explode(F.array(
             F.struct(F.lit(INTENSITY).alias("layer"), layer0.alias("value")),
-            F.struct(F.lit(COEFFICIENT).alias("layer"), layer1.alias("value")),
+            F.struct(F.lit(COEFFICIENT).alias("layer"), F.col("mu").alias("value")),
         )).alias("_c"),
     ).select("grid_id", "row", "col", F.col("_c.layer").alias("layer"), F.col("_c.value").alias("value"))
 
 
-def _layers(grid: DataFrame) -> DataFrame:
-    """``grid_id, row, col, mu, i0`` from a two-layer grid: coefficient and source intensity."""
+def cells_of_layers(grid: DataFrame) -> DataFrame:
+    """The cells of a stored two-layer grid, as :func:`dense_cells` gives them."""
     cells = grid.groupBy("grid_id", "row", "col").agg(
         F.max(F.when(F.col("layer") == COEFFICIENT, F.col("value"))).alias("mu"),
         F.max(F.when(F.col("layer") == INTENSITY, F.col("value"))).alias("_i"),
@@ -105,7 +114,7 @@ def _layers(grid: DataFrame) -> DataFrame:
     return cells.drop("_i").join(source, ["grid_id", "row"], "left")
 
 
-def attenuation_profile(grid: DataFrame) -> DataFrame:
+def attenuation_profile(cells: DataFrame) -> DataFrame:
     """Intensity left at every cell as the ray crosses its row.
 
     ``depth`` is the sum of coefficients over columns 1..col of the row;
@@ -113,7 +122,6 @@ def attenuation_profile(grid: DataFrame) -> DataFrame:
     sum is a window partitioned by ``(grid_id, row)``: a grid row, never a
     whole grid, per window partition.
     """
-    cells = _layers(grid)
     along = Window.partitionBy("grid_id", "row").orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
     entered = F.when(F.col("col") >= 1, F.col("mu")).otherwise(F.lit(0.0))
     return cells.withColumn("depth", F.sum(entered).over(along)).select(
@@ -121,13 +129,12 @@ def attenuation_profile(grid: DataFrame) -> DataFrame:
     )
 
 
-def radiography_scan(grid: DataFrame) -> DataFrame:
+def radiography_scan(cells: DataFrame) -> DataFrame:
     """Detector reading of every row: intensity reaching the last column.
 
     Only the row total of coefficients is needed, so this is a grouped sum
     rather than a window.
     """
-    cells = _layers(grid)
     return (
         cells.groupBy("grid_id", "row")
         .agg(
@@ -138,6 +145,24 @@ def radiography_scan(grid: DataFrame) -> DataFrame:
     )
 
 
+def detector_rule_comparison(cells: DataFrame) -> DataFrame:
+    """Detector readings under both rules for the last column of a row.
+
+    It either attenuates once more or copies its left neighbour.  A row of
+    one column reads its source intensity either way.
+    """
+    inner = F.when(F.col("col") >= 1, F.col("mu")).otherwise(F.lit(0.0))
+    rows = cells.groupBy("grid_id", "row").agg(
+        F.max(F.struct("col", "mu")).alias("_last"), F.sum(inner).alias("_depth"), F.max("i0").alias("_i0")
+    )
+    last = F.when(F.col("_last.col") >= 1, F.col("_last.mu")).otherwise(F.lit(0.0))
+    return rows.select(
+        "grid_id", "row", F.col("_last.mu").alias("last_mu"),
+        (F.col("_i0") * F.exp(-F.col("_depth"))).alias("attenuated_reading"),
+        (F.col("_i0") * F.exp(last - F.col("_depth"))).alias("copied_reading"),
+    )
+
+
 def reject_negative_coefficients(grid: DataFrame) -> DataFrame:
     """Raise ``ValueError`` if any coefficient is negative (no rule advances such a ray)."""
     bad = grid.where((F.col("layer") == COEFFICIENT) & (F.col("value") < 0)).limit(1).count()
@@ -387,7 +412,7 @@ def _step_factor(mu, col, last_col):
     )
 
 
-def simulated_profile(grid: DataFrame) -> DataFrame:
+def simulated_profile(cells: DataFrame) -> DataFrame:
     """Intensity each cell takes when the ray reaches it, step by step as the cell rules compute it.
 
     Column 0 holds the source intensity (no ray leaves a source of 0 or
@@ -398,7 +423,6 @@ def simulated_profile(grid: DataFrame) -> DataFrame:
     ``I0 * exp(-depth)`` and ``blocked`` marks cells behind a stopping cell.
     The running product is a window over one grid row, never a whole grid.
     """
-    cells = _layers(grid)
     last = cells.groupBy("grid_id", "row").agg(F.max("col").alias("_last_col"))
     cells = cells.join(last, ["grid_id", "row"])
     factor = F.when(
@@ -419,13 +443,13 @@ def simulated_profile(grid: DataFrame) -> DataFrame:
     )
 
 
-def simulated_last_column(grid: DataFrame) -> DataFrame:
+def simulated_last_column(cells: DataFrame) -> DataFrame:
     """The detector value each row's last cell is left with once the ray has passed.
 
     Next to it: the closed-form reading ``I0 * exp(-depth)`` and the first
     column whose negative coefficient stops the ray, if any.
     """
-    profile = simulated_profile(grid)
+    profile = simulated_profile(cells)
     first_stop = (
         profile.where((F.col("col") >= 1) & (F.col("col") < F.col("_last_col")) & (F.col("mu") < 0))
         .groupBy("grid_id", "row")

@@ -16,7 +16,7 @@ CALLCENTRE = "callcentre"
 
 
 def _stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latency.lifecycle(run_output_events(spark, data_dir, CALLCENTRE))
+    return latency.lifecycle(run_output_events(spark, data_dir, CALLCENTRE, list(latency.STAGE_PORTS)))
 
 
 def centre_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +59,19 @@ def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.scenario_comparison(lifecycle_latency(spark, data_dir), runs(spark, data_dir))
 
 
-def _centre_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_output_events(spark, data_dir, CALLCENTRE)
+def _centre_events(spark: SparkSession, data_dir: str, *ports: str, read_once: bool = False) -> DataFrame:
+    return run_output_events(spark, data_dir, CALLCENTRE, ports, read_once)
 
 
 def centre_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and cut: calls arrived and solved, solved per second in the period and cumulatively."""
     periods = latency.report_periods(runs(spark, data_dir), CALLCENTRE)
-    return throughput.throughput_report(_centre_events(spark, data_dir), periods)
+    return throughput.throughput_report(_centre_events(spark, data_dir, *latency.STAGE_PORTS), periods)
 
 
 def inter_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between consecutive call arrivals of each run."""
-    return series.inter_arrival(series.arrivals(_centre_events(spark, data_dir)))
+    return series.inter_arrival(series.arrivals(_centre_events(spark, data_dir, series.ARRIVAL_PORT)))
 
 
 def gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,43 +87,58 @@ def poisson_overlay(spark: SparkSession, data_dir: str, mu: float = 5.0) -> Data
 def arrival_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call-centre run: arrivals, span, mean gap and rate, next to the configured gap."""
     centre_runs = runs(spark, data_dir).where(F.col("kind") == CALLCENTRE)
-    return series.arrival_rate_summary(series.arrivals(_centre_events(spark, data_dir)), centre_runs)
+    events = _centre_events(spark, data_dir, series.ARRIVAL_PORT, read_once=True)
+    return series.arrival_rate_summary(series.arrivals(events), centre_runs)
 
 
 def queue_length_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls waiting in each run's queue over time, as step intervals."""
-    return series.queue_length_series(_centre_events(spark, data_dir))
+    return series.queue_length_series(_centre_events(spark, data_dir, "entrada", "salida"))
 
 
 def route_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving calls labelled customer or non-customer, invalid ids dropped."""
-    events = _centre_events(spark, data_dir).where(F.col("port") == series.ARRIVAL_PORT)
+    events = _centre_events(spark, data_dir, series.ARRIVAL_PORT, read_once=True).where(
+        F.col("port") == series.ARRIVAL_PORT
+    )
     return flows.route_by_flag(events)
 
 
 def audit_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every router output line checked against the port its flag calls for."""
-    return flows.audit_routing(_centre_events(spark, data_dir))
+    return flows.audit_routing(_centre_events(spark, data_dir, *flows.ROUTER_PORTS, read_once=True))
 
 
 def dropped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that arrived but were never served, with how far they got."""
-    return flows.dropped_calls(_centre_events(spark, data_dir))
+    return flows.dropped_calls(_centre_events(spark, data_dir, *flows.STAGE_ORDER, "atendida", read_once=True))
 
 
 def pair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent request paired, in order, with the call it is given."""
-    return flows.pair_requests(_centre_events(spark, data_dir))
+    return flows.pair_requests(_centre_events(spark, data_dir, "pedido", "atendida"))
 
 
 def audit_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue order check: do calls leave in the order they entered?"""
-    return flows.audit_fifo(_centre_events(spark, data_dir))
+    return flows.audit_fifo(_centre_events(spark, data_dir, "entrada", "salida"))
 
 
 def agent_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each agent asked for a call, against the configured number of agents."""
-    return flows.agent_request_counts(_centre_events(spark, data_dir), runs(spark, data_dir))
+    return flows.agent_request_counts(
+        _centre_events(spark, data_dir, "pedido", read_once=True), runs(spark, data_dir)
+    )
+
+
+def call_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every call reached each stage, which area took it, and how long each part lasted."""
+    return flows.call_journey(_centre_events(spark, data_dir, *flows.JOURNEY_PORTS, read_once=True))
+
+
+def agent_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls requested, taken and finished by each agent, with idle and busy time."""
+    return flows.agent_workload(_centre_events(spark, data_dir, "pedido", "atendida", "finalizada"))
 
 
 # Component names under which call-centre runs log their meter.

@@ -1,11 +1,13 @@
 """Shared building blocks of the jobs: decoded tables read from a data folder.
 
 Each function takes a ``SparkSession`` and the folder that holds the stored
-tables and returns a lazy DataFrame; nothing here triggers a Spark job.
+tables and returns a DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,18 @@ def trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_trace_lines(read_table(spark, data_dir, "trace_lines"))
 
 
-def run_output_events(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Valid events of the ``.out`` files of runs of one kind, decoded once.
+def run_output_events(
+    spark: SparkSession, data_dir: str, kind: str, ports: Sequence[str], read_once: bool = False
+) -> DataFrame:
+    """Valid events on some ports of the ``.out`` files of runs of one kind.
 
-    The report jobs read these events in several branches (arrivals,
-    milestones, the list of cuts); they are checkpointed to the shared
-    checkpoint folder, so the text is decoded a single time per job and a
-    lost executor costs no re-decoding.
+    Ports are selected whatever their case.  Jobs that read the events in
+    several branches get them from a table in the shared checkpoint folder,
+    which holds these ports only, so the text is decoded a single time and a
+    lost executor costs no re-decoding.  With ``read_once`` nothing is written.
     """
     kind_runs = runs(spark, data_dir).where(F.col("kind") == kind).select("run_id")
     events = valid_events(trace_events(spark, data_dir)).where(F.col("file_kind") == "out")
-    return checkpoint_table(spark, events.join(kind_runs, "run_id", "left_semi"), f"{kind}-events")
+    events = events.where(F.lower("port").isin([p.lower() for p in ports]))
+    events = events.select("run_id", "line_no", "time_us", "port", "value").join(kind_runs, "run_id", "left_semi")
+    return events if read_once else checkpoint_table(spark, events, f"{kind}-events")

@@ -14,23 +14,32 @@ from tracelens.sources.tables import read_table
 GRID = "grid"
 
 
+def _grid_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("grid_specs", "obstacles", "materials")]
+
+
 def build_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specified grid, dense: intensity layer and coefficient layer for every cell."""
-    return grid.build_grid(
-        read_table(spark, data_dir, "grid_specs"),
-        read_table(spark, data_dir, "obstacles"),
-        read_table(spark, data_dir, "materials"),
-    )
+    return grid.build_grid(*_grid_inputs(spark, data_dir))
+
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid.dense_cells(*_grid_inputs(spark, data_dir))
 
 
 def attenuation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intensity left at every cell of every built grid."""
-    return grid.attenuation_profile(build_grid(spark, data_dir))
+    return grid.attenuation_profile(_cells(spark, data_dir))
 
 
 def radiography_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detector reading of every row of every built grid."""
-    return grid.radiography_scan(build_grid(spark, data_dir))
+    return grid.radiography_scan(_cells(spark, data_dir))
+
+
+def detector_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detector readings of every built grid row if the last column attenuates or copies its neighbour."""
+    return grid.detector_rule_comparison(_cells(spark, data_dir))
 
 
 def stack_slices(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
@@ -117,7 +126,7 @@ def grid_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simulated_last_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each built grid row's detector value as the cell rules leave it, next to the closed form."""
-    return grid.simulated_last_column(build_grid(spark, data_dir))
+    return grid.simulated_last_column(_cells(spark, data_dir))
 
 
 def grid_log_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:

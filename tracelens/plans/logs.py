@@ -28,6 +28,12 @@ def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.type_messages(log_raw_fields(spark, data_dir))
 
 
+def log_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line found as a typed message, whether or not an index lists its file."""
+    typed = logs.type_messages(logs.split_all_log_lines(read_table(spark, data_dir, "log_lines")))
+    return typed.withColumnRenamed("component", "file_name")
+
+
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.valid_messages(log_ingest(spark, data_dir))
 

@@ -82,11 +82,22 @@ def split_log_lines(log_lines: DataFrame, index: DataFrame) -> DataFrame:
     Only files some index resolves to are kept; blank lines are dropped.
     ``n_fields`` counts all fields, and may exceed eight.
     """
-    text = decode.strip("line")
-    fields = decode.split_on(text, FIELD_SPLIT)
     entries = index.select("run_id", "component", F.col("log_path").alias("path"))
-    joined = log_lines.where(text != "").join(entries, "path")
-    return joined.select(
+    return _split_fields(log_lines.where(decode.strip("line") != "").join(entries, "path"))
+
+
+def split_all_log_lines(log_lines: DataFrame) -> DataFrame:
+    """Like :func:`split_log_lines` for every log file, without an index.
+
+    The run comes from the path, and the file's name stands for the component.
+    """
+    tagged = log_lines.withColumns({"run_id": paths.run_id("path"), "component": paths.basename("path")})
+    return _split_fields(tagged.where(decode.strip("line") != ""))
+
+
+def _split_fields(tagged: DataFrame) -> DataFrame:
+    fields = decode.split_on(decode.strip("line"), FIELD_SPLIT)
+    return tagged.select(
         "run_id",
         "component",
         "path",
