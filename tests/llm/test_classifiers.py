@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelens.llm import jobs
+from tracelens.llm import toxicity as toxicity_module
 from tracelens.llm.language import UNKNOWN, identify, train
 from tracelens.llm.toxicity import toxicity
 
@@ -50,3 +51,16 @@ def test_toxicity_of_odd_rows(spark):
     assert all(r.predicted == int(r.doc_id is not None and r.doc_id < 300 and r.doc_id % 3 == 0) for r in got)
     assert {r.score for r in toxicity(docs, labels.limit(0)).collect()} == {0.0}
     assert toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_rare_words_count_as_without_a_limit(spark, monkeypatch):
+    # Made-up texts: an invented insult in 3 of 30,000 toxic texts still has weight, in the table that texts are joined to.
+    rows = [(f"bad words {'grumf' if i < 3 else 'here'} x{chr(97 + i % 26)}", 1) for i in range(30_000)] + [(f"good words here x{chr(97 + i % 26)}", 0) for i in range(30_000)]
+    counts = toxicity_module.expression_counts(spark.createDataFrame(rows, "text string, toxic int")).cache()
+    weights, unseen = toxicity_module.expression_weights(counts)
+    asked = spark.createDataFrame([(1, "grumf grumf"), (2, "good here"), (3, None), (1, "bad grumf words")], "id long, text string")
+    found = lambda: sorted((r.id, r.n_words, round(r.likelihood, 6), round(r.excess, 6)) for r in toxicity_module.evidence_of(asked, weights, unseen).collect())
+    whole = found()
+    assert [r[3] > 0 for r in whole] == [True, True, False, False]
+    monkeypatch.setattr(toxicity_module, "BROADCAST_ROWS", 8)
+    assert found() == whole
