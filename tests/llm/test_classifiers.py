@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,15 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_toxicity_of_a_phrase_of_common_words(spark):
+    # Made-up texts of the same ten words: only "kilo lima" marks the toxic ones, others have "lima kilo".
+    rng = random.Random(1)
+    text = lambda toxic: " ".join(rng.sample(["alfa", "bravo", "delta", "echo", "golf", "hotel", "india", "papa"], 4) + (["kilo", "lima"] if toxic else ["lima", "kilo"]) + ["end"])
+    docs = spark.createDataFrame([(i, text(i % 3 == 0)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)], "doc_id long, toxic int")
+    assert all(r.predicted == int(r.doc_id % 3 == 0) for r in toxicity(docs, labels).collect())
+
+
 def test_rare_words_count_as_without_a_limit(spark, monkeypatch):
     # Made-up texts: an invented insult in 3 of 30,000 toxic texts still has weight, in the table that texts are joined to.
     rows = [(f"bad words {'grumf' if i < 3 else 'here'} x{chr(97 + i % 26)}", 1) for i in range(30_000)] + [(f"good words here x{chr(97 + i % 26)}", 0) for i in range(30_000)]
