@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
+from tracelens.llm import repeated_bytes
 from tracelens.llm.repeated_bytes import common_prefix_intervals
 from tracelens.llm.repeated_bytes import remove_repeats as cut_all
 from tracelens.llm.repeated_words import remove_repeats
@@ -87,6 +90,37 @@ def test_bytes_equal_search(spark, rows, width):
     assert cut_all(docs.limit(0)).count() == 0
 
 
+def test_line_in_most_documents_fills_no_bucket(spark, monkeypatch):
+    # Made-up texts around one shared line.
+    monkeypatch.setattr(repeated_bytes, "COMMON_TEXTS", 100)
+    monkeypatch.setattr(repeated_bytes, "SAMPLED", 1)
+    rng = random.Random(8)
+    some = lambda: "".join(rng.choices("abcdefghijklmnop ", k=70))
+    line = "".join(rng.choices("abcdefghijklmnop ", k=90))
+    texts = [(i, some() + line + some()) for i in range(600)] + [(600 + i, some()) for i in range(20)] + [(700, None)]
+    texts += [(800 + i, texts[i][1][20:]) for i in range(30)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    assert sorted(tuple(r) for r in cut_all(docs).collect()) == sorted(cut_bytes(texts, 50))
+    rows = docs.where("text is not null").selectExpr("doc_id as id", "xxhash64(doc_id, text) as key", "text")
+
+    def fullest_bucket():
+        strings = Counter()
+        for row in repeated_bytes.sent_pieces(rows, 50).where("packed is not null").collect():
+            strings[row.bucket] += int(np.frombuffer(zstandard.ZstdDecompressor().decompress(row.packed[4]), np.int32).sum())
+        return max(strings.values()) - sum(strings.values()) / 64
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        # Beyond its even share, a bucket holds little more than one anchor of 50 texts with 31 strings each.
+        assert fullest_bucket() < 50 * 31
+        monkeypatch.setattr(repeated_bytes, "COMMON_TEXTS", 10**9)
+        assert fullest_bucket() > 2 * 50 * 31
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_common_prefix_intervals():
     # Suffixes of "banana": a, ana, anana, banana, na, nana.
     assert sorted(common_prefix_intervals([1, 3, 0, 0, 2], 1)) == [(1, 0, 2), (2, 4, 5), (3, 1, 2)]

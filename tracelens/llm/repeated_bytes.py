@@ -3,7 +3,9 @@
 Texts are cut into pieces at content-defined places, so that equal strings of
 ``width`` bytes always start in pieces with the same anchor, the least hashed
 run of ``ANCHOR_BYTES`` bytes inside the string.  Only pieces whose anchor may
-repeat travel, each to the bucket of its anchor.
+repeat travel, each to the bucket of its anchor.  Around a line that very many
+documents share, the pieces of one anchor all differ and would fill a bucket;
+those are cut into their strings, each a piece that travels by its own hash.
 
 A bucket builds an enhanced suffix array of its pieces: the sorted suffixes
 and the lengths of the prefixes that neighbours have in common.  A scan with
@@ -14,7 +16,7 @@ are part of a longer one.  Each interval holds all occurrences of its string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.llm.sketch import sketch_repeats
-from tracelens.llm.text import byte_slices, byte_values, covered, least_in_windows, ranges, running_hash, spans_of, window_hash
+from tracelens.llm.text import byte_slices, byte_values, covered, least_in_windows, mix, powers, ranges, running_hash, spans_of, window_hash
 
 WIDTH = 50
 ANCHOR_BYTES = 20
@@ -32,6 +34,11 @@ ANCHOR_BYTES = 20
 BYTES_PER_ANCHOR = 16
 CELLS_PER_ANCHOR = 4
 BUCKET_BYTES = 4 << 20
+# Anchors in about so many texts or more, as seen in one of SAMPLED texts, are common.
+COMMON_TEXTS = 20_000
+SAMPLED = 256
+# Pieces with common anchors that are cut into strings at a time.
+CUT_PIECES = 4096
 KINDS = {"pieces": np.uint8, "ids": np.int64, "keys": np.int64, "starts": np.int32, "counts": np.int32}
 
 
@@ -115,6 +122,47 @@ def later_repeats(pieces: np.ndarray, ids: np.ndarray, counts: np.ndarray, width
     return piece[member], offset[member], length[of]
 
 
+def common_anchors(documents: DataFrame, width: int) -> np.ndarray:
+    """Sorted anchors that stand in very many of the texts, judged by a sample."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in byte_slices(batch.column("text")):
+                start, _, anchor = piece_starts(data, offsets, width)
+                text = np.searchsorted(offsets, start, "right") - 1
+                order = np.lexsort((anchor, text))
+                text, anchor = text[order], anchor[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+                found, n = np.unique(anchor[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["anchor", "n"])
+
+    sample = documents.where(F.pmod("key", F.lit(SAMPLED)) == 0).select("text").mapInArrow(run, "anchor long, n long")
+    # Half of what is expected, so that chance hides none.
+    common = sample.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") * 2 * SAMPLED >= COMMON_TEXTS)
+    return np.sort(common.select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
+def _after_first(pieces: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which pieces equal one of a smaller id."""
+    later = np.zeros(len(ids), bool)
+    if len(ids):
+        order = np.argsort(ids, kind="stable")
+        whole = np.ascontiguousarray(pieces).view(f"S{pieces.shape[1]}").ravel()
+        order = order[np.argsort(whole[order], kind="stable")]
+        head = np.concatenate(([True], whole[order][1:] != whole[order][:-1]))
+        later[order] = ids[order] > ids[order[head]][np.cumsum(head) - 1]
+    return later
+
+
+def strings_of(pieces: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of some pieces as pieces of their own: their bytes, piece, start in it and hash."""
+    piece, offset = np.repeat(np.arange(len(pieces)), counts), ranges(np.zeros(len(counts), np.int64), counts)
+    strings = np.lib.stride_tricks.sliding_window_view(pieces, width, axis=1)[piece, offset]
+    hashes = mix((byte_values(strings) * powers(width)[0][:-1]).sum(1, dtype=np.uint64))
+    return np.pad(strings, ((0, 0), (0, pieces.shape[1] - width))), piece, offset, hashes
+
+
 def _merged(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """Overlapping spans of each text joined, as a start and a length in one number."""
     order = np.lexsort((starts, keys, ids))
@@ -128,8 +176,8 @@ def _merged(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndar
     return pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(keys[new]), pa.array(runs)], ["id", "key", "run"])
 
 
-def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Byte spans of (id, key, text) that repeat a document with a smaller id, as lists ``runs``."""
+def sent_pieces(documents: DataFrame, width: int) -> DataFrame:
+    """What of (id, key, text) has to meet, packed by ``bucket``, and spans that are known to repeat a smaller id."""
     spark = documents.sparkSession
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
@@ -141,6 +189,8 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
     sketch = spark.sparkContext.broadcast(sketch_repeats(documents, anchors, CELLS_PER_ANCHOR * n_bytes // BYTES_PER_ANCHOR + 1))
 
+    common = spark.sparkContext.broadcast(common_anchors(documents, width))
+
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
@@ -157,34 +207,51 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
             if not found:
                 continue
             pieces, rows, start, count, anchor = (np.concatenate(x) for x in zip(*found))
-            # Of equal pieces in a batch only the earliest document's can be the first; the others are repeats for certain.
-            order = np.argsort(ids[rows], kind="stable")
-            whole = np.ascontiguousarray(pieces).view(f"S{size}").ravel()
-            order = order[np.argsort(whole[order], kind="stable")]
-            head = np.concatenate(([True], whole[order][1:] != whole[order][:-1])) if len(order) else np.zeros(0, bool)
-            later = np.zeros(len(order), bool)
-            if len(order):
-                later[order] = ids[rows[order]] > ids[rows[order[head]]][np.cumsum(head) - 1]
-            sure = np.flatnonzero(later)
-            yield _sent(_merged(ids[rows[sure]], keys[rows[sure]], start[sure], start[sure] + count[sure] + width - 1))
-            open_ = np.flatnonzero(~later)
-            bucket = (anchor[open_] % np.uint64(n_buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            open_, bucket = open_[order], bucket[order]
-            bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
             values = {"pieces": pieces, "ids": ids[rows], "keys": keys[rows], "starts": start, "counts": count}
-            packed = [[compress(values[c][open_[a:b]].astype(kind).tobytes()) for c, kind in KINDS.items()] for a, b in zip(bounds[:-1], bounds[1:])]
-            n = len(packed)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[bounds[:-1]] if n else [], pa.int32()), pa.array(packed, pa.list_(pa.binary())), *(pa.nulls(n, pa.int64()) for _ in range(3))],
-                ["bucket", "packed", "id", "key", "run"],
-            )
+            # Of equal pieces in a batch only the earliest document's can be the first; the others are repeats for certain.
+            later = _after_first(pieces, values["ids"])
+            yield _sure(values, later)
+            cut = ~later & np.isin(anchor, common.value)
+            yield _packed(values, np.flatnonzero(~later & ~cut), anchor, compress)
+            cut = np.flatnonzero(cut)
+            cut = cut[np.argsort(anchor[cut], kind="stable")]
+            for at in range(0, len(cut), CUT_PIECES):
+                some = cut[at : at + CUT_PIECES]
+                strings, piece, offset, hashes = strings_of(pieces[some], count[some], width)
+                of = some[piece]
+                own = {"pieces": strings, "ids": values["ids"][of], "keys": values["keys"][of], "starts": start[of] + offset, "counts": np.ones(len(of), np.int32)}
+                later = _after_first(strings, own["ids"])
+                yield _sure(own, later)
+                yield _packed(own, np.flatnonzero(~later), hashes, compress)
+
+    def _sure(values: dict[str, np.ndarray], later: np.ndarray) -> pa.RecordBatch:
+        ids, keys, start, count = (values[c][later] for c in ("ids", "keys", "starts", "counts"))
+        return _sent(_merged(ids, keys, start, start + count + width - 1))
+
+    def _packed(values: dict[str, np.ndarray], some: np.ndarray, hashes: np.ndarray, compress: Callable[[bytes], bytes]) -> pa.RecordBatch:
+        bucket = (hashes[some] % np.uint64(n_buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        some, bucket = some[order], bucket[order]
+        bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.zeros(1, np.int64)
+        packed = [[compress(values[c][some[a:b]].astype(kind).tobytes()) for c, kind in KINDS.items()] for a, b in zip(bounds[:-1], bounds[1:])]
+        n = len(packed)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[bounds[:-1]] if n else [], pa.int32()), pa.array(packed, pa.list_(pa.binary())), *(pa.nulls(n, pa.int64()) for _ in range(3))],
+            ["bucket", "packed", "id", "key", "run"],
+        )
 
     def _sent(spans: pa.RecordBatch) -> pa.RecordBatch:
         n = len(spans)
         bucket = pa.array(spans.column("key").to_numpy() % n_buckets, pa.int32())
         return pa.RecordBatch.from_arrays([bucket, pa.nulls(n, pa.list_(pa.binary())), *spans.columns], ["bucket", "packed", "id", "key", "run"])
 
+    return documents.mapInArrow(suspects, "bucket int, packed array<binary>, id long, key long, run long")
+
+
+def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Byte spans of (id, key, text) that repeat a document with a smaller id, as lists ``runs``."""
+    size = 2 * width - min(ANCHOR_BYTES, width)
+
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
         current, waiting = None, []
@@ -208,8 +275,7 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
         if waiting:
             yield spans()
 
-    sent = documents.mapInArrow(suspects, "bucket int, packed array<binary>, id long, key long, run long")
-    found = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(resolve, "id long, key long, run long")
+    found = sent_pieces(documents, width).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(resolve, "id long, key long, run long")
     return found.groupBy("id", "key").agg(F.collect_list("run").alias("runs"))
 
 
