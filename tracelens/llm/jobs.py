@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import decontaminate, language, mixing, near_duplicates, quality, repeated_bytes, repeated_words, token_counts, token_store, toxicity
+from tracelens.llm import (
+    decontaminate, host_reputation, language, mixing, near_duplicates, periodic_runs, quality, ranked_search, repeated_bytes, repeated_words, token_counts,
+    token_store, toxicity,
+)
 from tracelens.session import work_dir
 
 
@@ -82,3 +85,32 @@ def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes or more that an earlier one has."""
     left = repeated_bytes.remove_repeats(read(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+# Addresses that are settled whatever their host's reputation.
+ADDRESS_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page, by rules for its address, else by how many of its host's labelled pages are of low quality.
+
+    A page's label is the one stored under its id.
+    """
+    labels = read(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
+    return host_reputation.judge_pages(read(spark, data_dir, "pages"), labels, ADDRESS_RULES)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Periodic runs of each document, the strongest of them, and hashes of the runs and of the collapsed text."""
+    found = periodic_runs.find_periodic_runs(documents).withColumn("most", periodic_runs.most_repeated(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(r.start.cast("string"), F.lit(","), r.length.cast("string"), F.lit(","), r.period.cast("string"), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
