@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(run).orderBy(time)`` sends a whole run to a
 single task.  One run can hold a large share of all rows, so these helpers
-split each group into ordered buckets (a coarsening of the sort key, such as
-``time_us div width``), evaluate the window inside each bucket in parallel,
+split each group into ordered buckets (ranges of the sort key that hold about
+as many rows each), evaluate the window inside each bucket in parallel,
 and stitch buckets together through a small per-bucket summary: offsets for
 ranks, carried values for lag and lead, prefix totals for running sums and
 maxima.  The summary has one row per bucket, not per event, so the only
@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A group is cut at so many places of its own distribution, squared.
+COARSE_CUTS = 16
+
+
 def with_buckets(
     df: DataFrame,
     keys: Sequence[str],
@@ -30,24 +34,57 @@ def with_buckets(
 ) -> DataFrame:
     """Add ``name``: an ordered bucket of ``order_col`` (a long) within ``keys``.
 
-    The width adapts to each group: a group of n rows spanning [lo, hi] is cut
-    into about ``n / rows_per_bucket`` equal ranges, so a dense run gets many
-    buckets and a sparse one few.  The per-group summary is one row per key.
+    Buckets follow the rows, not the range of values.  A mergeable quantile
+    sketch of each group sets its cut points, ``COARSE_CUTS`` squared parts of
+    about equal size; in a very large group each part is cut further, into
+    equal ranges of about ``rows_per_bucket`` rows.  So a value far from all
+    others costs its neighbours nothing.  Groups of up to ``rows_per_bucket``
+    rows are one bucket.  The per-group summary is one row per key.
     """
+    parts = COARSE_CUTS * COARSE_CUTS
+    shares = [i / parts for i in range(1, parts)]
     stats = df.groupBy(*keys).agg(
+        F.percentile_approx(order_col, shares, 10 * parts).alias("_cuts"),
         F.min(order_col).alias("_lo"),
         F.max(order_col).alias("_hi"),
         F.count(F.lit(1)).alias("_n"),
     )
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * rows_per_bucket / F.col("_n")).cast("long"),
-    )
-    return (
-        df.join(stats, list(keys))
-        .withColumn(name, F.floor((F.col(order_col) - F.col("_lo")) / width).cast("long"))
-        .drop("_lo", "_hi", "_n")
+    # The lowest value of each part, in rows of COARSE_CUTS, so that a search compares few of them.
+    lows = F.concat(F.array("_lo"), F.col("_cuts"))
+    table = F.transform(F.sequence(F.lit(0), F.lit(COARSE_CUTS - 1)), lambda i: F.slice(lows, i * COARSE_CUTS + 1, COARSE_CUTS))
+    stats = stats.select(
+        *keys, "_hi",
+        F.when(F.col("_n") > rows_per_bucket, table).alias("_lows"),
+        F.ceil(F.col("_n") / (parts * rows_per_bucket)).cast("long").alias("_pieces"),
     )
+    x = F.col(order_col)
+    reached = lambda values, low: F.greatest(F.size(F.filter(values, low)) - 1, F.lit(0))
+    found = df.join(stats, list(keys)) if keys else df.crossJoin(F.broadcast(stats))
+    found = found.withColumn("_row", reached(F.col("_lows"), lambda row: row[0] <= x))
+    found = found.withColumn("_at", reached(F.get("_lows", F.col("_row")), lambda low: low <= x))
+    low = F.get(F.get("_lows", F.col("_row")), F.col("_at"))
+    part = F.col("_row") * COARSE_CUTS + F.col("_at")
+    above = F.coalesce(F.get(F.get("_lows", F.floor((part + 1) / COARSE_CUTS).cast("int")), (part + 1) % COARSE_CUTS), F.col("_hi") + 1)
+    piece = F.floor((x - low) * F.col("_pieces") / F.greatest(above - low, F.lit(1)))
+    bucket = part * F.col("_pieces") + F.least(piece, F.col("_pieces") - 1)
+    return found.withColumn(name, F.when(F.col("_lows").isNull(), 0).otherwise(bucket).cast("long")).drop("_hi", "_lows", "_pieces", "_row", "_at")
+
+
+# Numbers that one row is expanded to at once.
+COUNT_BLOCK = 1 << 12
+
+
+def counted(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Each row once for every whole number from column ``first`` to ``last``, as ``name``.
+
+    Rows are expanded in two steps, with the blocks of the first spread over
+    all task slots, so that neither an array nor a task holds a long range.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    starts = F.sequence(F.col(first).cast("long"), F.col(last).cast("long"), F.lit(COUNT_BLOCK).cast("long"))
+    blocks = df.where(F.col(last) >= F.col(first)).withColumn("_from", F.explode(starts)).repartition(slots)
+    to = F.least(F.col("_from") + COUNT_BLOCK - 1, F.col(last).cast("long"))
+    return blocks.withColumn(name, F.explode(F.sequence("_from", to))).drop("_from")
 
 
 def _cols(names: Sequence[str]) -> list[Column]:

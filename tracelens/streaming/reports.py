@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelens.functions import paths
+from tracelens.functions.ordered import counted
 from tracelens.operators import latency, throughput
 from tracelens.sources import logs
 from tracelens.sources.tables import LINES
@@ -78,14 +79,33 @@ LATENCY_COLUMNS = [
 ]
 THROUGHPUT_COLUMNS = ["run_id", "cut_us", "n_arrived", "n_solved", "solved_per_s", "cum_solved_per_s"]
 
-# Centre events kept in the store of the report streams.
-STORE_SCHEMA = T.StructType(
+# The last event of each call, stage and report period.
+LAST_EVENTS = T.StructType(
     [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("entity_id", T.LongType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("k", T.LongType()),
+        T.StructField("time_us", T.LongType()),
         T.StructField("line_no", T.LongType()),
+    ]
+)
+# Distinct events by report period, and how many there are.
+DISTINCT_EVENTS = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("k", T.LongType()),
         T.StructField("time_us", T.LongType()),
         T.StructField("port", T.StringType()),
         T.StructField("value", T.ArrayType(T.DoubleType())),
+    ]
+)
+PERIOD_COUNTS = T.StructType(
+    [
         T.StructField("run_id", T.StringType()),
+        T.StructField("k", T.LongType()),
+        T.StructField("n_arrived", T.LongType()),
+        T.StructField("n_solved", T.LongType()),
     ]
 )
 
@@ -140,124 +160,131 @@ def _centre_events(batch: DataFrame, centre_runs: DataFrame) -> DataFrame:
     """Valid events of call-centre runs on the ports that set a report's cuts, as stored."""
     reported = (F.col("file_kind") == "out") & F.col("port").isin(list(latency.STAGE_PORTS))
     events = valid_events(decode_trace_lines(batch)).where(reported)
-    return events.join(centre_runs.select("run_id"), "run_id", "left_semi").select(
-        *STORE_SCHEMA.fieldNames()
+    return events.join(centre_runs.select("run_id"), "run_id", "left_semi").select("run_id", "line_no", "time_us", "port", "value")
+
+
+def _last_events(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct("time_us", "line_no")).alias("_last")
+    return rows.groupBy("run_id", "entity_id", "stage", "k").agg(last).select(
+        "run_id", "entity_id", "stage", "k", "_last.time_us", "_last.line_no"
     )
 
 
-def _report_batch(
-    report: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
-    store_dir: str,
-    out_dir: str,
-    periods: DataFrame,
-    centre_runs: DataFrame,
-    block_cuts: int,
-) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` body shared by the report streams.
-
-    The run catalog and the per-run bounds grow with the number of runs, so
-    no join here is hinted to broadcast; adaptive execution broadcasts them
-    when their measured size is small.
-
-    ``report(store_events, periods, bounds)`` computes report rows with a
-    period index ``k`` from the stored events of the touched runs;
-    ``bounds`` gives each run's ``lo_time``, the earliest time whose
-    periods must be rewritten, which lets a report skip what cannot change.
+def _ends(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The last period of each run in ``new``, now (``last_k``) and in ``old`` (``known_k``, null for a new run)."""
+    known = old.groupBy("run_id").agg(F.max("k").alias("known_k"))
+    ends = new.groupBy("run_id").agg(F.max("k").alias("_k")).join(known, "run_id", "left")
+    return ends.select("run_id", "known_k", F.greatest("_k", "known_k").alias("last_k"))
+
+
+def _block(k: str, block_cuts: int) -> Column:
+    return F.floor(F.col(k) / block_cuts).cast("long")
+
+
+def _write_blocks(rows: DataFrame, periods: DataFrame, out_dir: str, block_cuts: int) -> None:
+    k = (F.col("cut_us") / F.col("period_us")).cast("long") - 1
+    rows = rows.join(periods, "run_id").withColumn("k", k).withColumn("block", _block("k", block_cuts))
+    incremental.overwrite_partitions(rows.drop("k", "period_us"), out_dir, ["run_id", "block"], summary=True)
+
+
+def _latency_batch(work_dir: str, periods: DataFrame, centre_runs: DataFrame, block_cuts: int) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` body of the latency report.
+
+    The report of a period depends on the last milestone of each call in it
+    and on the call's last arrival before its end, so the last event of each
+    call, stage and period is all that is kept.  A batch changes the periods
+    of its milestones, those of later milestones of the calls that it has
+    arrivals of, and those up to a run's new end.
     """
+    store = incremental.SummaryStore(f"{work_dir}/last-events", LAST_EVENTS, _last_events)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = _centre_events(batch, centre_runs).persist()
+        stages = latency.lifecycle(_centre_events(batch, centre_runs)).join(periods, "run_id")
+        new = _last_events(stages.withColumn("k", F.expr("floor(time_us / period_us)").cast("long"))).persist()
         try:
-            if events.isEmpty():
+            if new.isEmpty():
                 return
-            k = F.floor(F.col("time_us") / F.col("period_us")).cast("long")
-            touched = (
-                events.join(periods, "run_id")
-                .groupBy("run_id", "period_us")
-                .agg(F.min(k).alias("_lo_k"), F.max(k).alias("_hi_k"))
+            old = store.before(batch.sparkSession, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
+            ends = _ends(new, old)
+            state = _last_events(old.unionByName(new)).persist()
+            store.add(new, batch_id)
+
+            is_arrival = F.col("stage") == latency.ARRIVED
+            milestones = state.where(~is_arrival)
+            arrived = new.where(is_arrival).groupBy(F.col("run_id").alias("_run"), F.col("entity_id").alias("_id")).agg(F.min("k").alias("_k"))
+            same_call = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("entity_id").eqNullSafe(F.col("_id"))
+            later = milestones.join(arrived, same_call & (F.col("k") >= F.col("_k")), "left_semi")
+            changed = new.where(~is_arrival).unionByName(later).select("run_id", _block("k", block_cuts).alias("block"))
+            grown = ends.where("known_k is null or last_k > known_k").select(
+                "run_id", F.coalesce(_block("known_k", block_cuts), F.lit(0)).alias("_first"), _block("last_k", block_cuts).alias("_last")
             )
-            before = incremental.read_store(spark, store_dir, STORE_SCHEMA)
-            if before is not None:
-                known = (
-                    before.where(F.col(incremental.BATCH_ID) != batch_id)
-                    .join(touched.select("run_id"), "run_id", "left_semi")
-                    .join(periods, "run_id")
-                    .groupBy("run_id")
-                    .agg(F.max(k).alias("_known_k"))
-                )
-                touched = touched.join(known, "run_id", "left")
-            else:
-                touched = touched.withColumn("_known_k", F.lit(None).cast("long"))
-            # Blocks from the earliest touched period (or the old last one,
-            # whose block gains the cuts up to the new end; or period 0 for a
-            # run seen for the first time) to the new end.
-            lo_k = F.when(F.col("_known_k").isNull(), F.lit(0)).otherwise(F.least("_lo_k", "_known_k"))
-            bounds = touched.select(
-                "run_id",
-                "period_us",
-                F.floor(lo_k / block_cuts).cast("long").alias("lo_block"),
-                F.floor(F.greatest("_hi_k", F.coalesce("_known_k", "_hi_k")) / block_cuts).cast("long").alias("hi_block"),
-            ).withColumn("lo_time", F.col("lo_block") * block_cuts * F.col("period_us"))
-            bounds = bounds.persist()
-
-            incremental.append_to_store(events, batch_id, store_dir, ["run_id"])
-            stored = incremental.read_store(spark, store_dir, STORE_SCHEMA).drop(incremental.BATCH_ID)
-            scoped = stored.join(bounds.select("run_id"), "run_id", "left_semi")
-            rows = report(scoped, periods, bounds)
-            block = F.floor(F.col("k") / block_cuts).cast("long")
-            changed = (
-                rows.withColumn("block", block)
-                .join(bounds.select("run_id", "lo_block", "hi_block"), "run_id")
-                .where(F.col("block").between(F.col("lo_block"), F.col("hi_block")))
-                .drop("k", "lo_block", "hi_block")
-            )
-            incremental.overwrite_partitions(changed, out_dir, ["run_id", "block"], summary=True)
-            bounds.unpersist()
+            grown = counted(grown, "_first", "_last", "block").select("run_id", "block")
+            blocks = changed.unionByName(grown).distinct().persist()
+
+            in_block = F.sequence(F.col("block") * block_cuts, F.least((F.col("block") + 1) * block_cuts - 1, F.col("last_k")))
+            cuts = blocks.join(ends, "run_id").join(periods, "run_id").select("run_id", "period_us", F.explode(in_block).alias("k"))
+            milestones = milestones.withColumn("block", _block("k", block_cuts)).join(blocks, ["run_id", "block"], "left_semi").drop("block")
+            calls = milestones.select(F.col("run_id").alias("_run"), F.col("entity_id").alias("_id")).distinct()
+            arrivals = state.where(is_arrival).join(calls, same_call, "left_semi")
+            events = milestones.unionByName(arrivals).drop("k").withColumn("flag", F.lit(None).cast("double"))
+            _write_blocks(latency.latency_report(events, periods, cuts=cuts), periods, f"{work_dir}/report", block_cuts)
+            blocks.unpersist()
+            state.unpersist()
         finally:
-            events.unpersist()
+            new.unpersist()
 
     return run
 
 
-def _latency_rows(stored: DataFrame, periods: DataFrame, bounds: DataFrame) -> DataFrame:
-    stages = latency.lifecycle(stored)
-    # Milestones before the rewritten blocks cannot change them; arrivals can.
-    stages = stages.join(bounds.select("run_id", "lo_time"), "run_id").where(
-        (F.col("stage") == latency.ARRIVED) | (F.col("time_us") >= F.col("lo_time"))
-    ).drop("lo_time")
-    # The run's last event lies in the newest rewritten block, so the
-    # pruned table still ends the list of cuts where the whole one does.
-    report = latency.latency_report(stages, periods)
-    return report.join(periods, "run_id").withColumn(
-        "k", (F.col("cut_us") / F.col("period_us")).cast("long") - 1
-    ).drop("period_us")
+def _add_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("run_id", "k").agg(F.sum("n_arrived").alias("n_arrived"), F.sum("n_solved").alias("n_solved"))
 
 
-def _throughput_rows(stored: DataFrame, periods: DataFrame, bounds: DataFrame) -> DataFrame:
-    report = throughput.throughput_report(stored, periods)
-    return report.join(periods, "run_id").withColumn(
-        "k", (F.col("cut_us") / F.col("period_us")).cast("long") - 1
-    ).drop("period_us")
+def _throughput_batch(work_dir: str, periods: DataFrame, centre_runs: DataFrame, block_cuts: int) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` body of the throughput report.
 
+    Repeated lines count once, so a batch's events are compared with the
+    known ones of the same periods; those that are new add to the counts of
+    their periods, from which the report follows.
+    """
+    known_events = incremental.SummaryStore(f"{work_dir}/events", DISTINCT_EVENTS, lambda rows: rows)
+    known_counts = incremental.SummaryStore(f"{work_dir}/counts", PERIOD_COUNTS, _add_counts)
 
-def _report_stream(
-    lines: DataFrame,
-    runs: DataFrame,
-    work_dir: str,
-    report: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
-    block_cuts: int,
-    trigger: dict | None,
-) -> StreamingQuery:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = throughput.distinct_events(_centre_events(batch, centre_runs), periods).persist()
+        if events.isEmpty():
+            return
+        known = known_events.before(spark, batch_id).join(events.select("run_id", "k").distinct(), ["run_id", "k"], "left_semi")
+        fresh = events.join(known, DISTINCT_EVENTS.names, "left_anti").persist()
+        try:
+            known_events.add(fresh, batch_id)
+            new = throughput.period_counts(fresh).persist()
+            known_counts.add(new, batch_id)
+            old = known_counts.before(spark, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
+            ends = _ends(new, old)
+            ranges = ends.join(periods, "run_id").withColumn("_first", F.lit(0))
+            cuts = counted(ranges, "_first", "last_k", "k").select("run_id", "period_us", "k")
+            rows = throughput.rates(_add_counts(old.unionByName(new)), cuts)
+            # What was solved by then changes from the first new event on.
+            first = new.groupBy("run_id").agg(F.min("k").alias("_k")).join(ends, "run_id").join(periods, "run_id")
+            since = F.when(F.col("known_k").isNotNull(), F.least("_k", "known_k")).otherwise(0)
+            first = first.select("run_id", (F.floor(since / block_cuts) * block_cuts * F.col("period_us")).alias("_from"))
+            rows = rows.join(first, "run_id").where(F.col("cut_us") > F.col("_from")).drop("_from")
+            _write_blocks(rows, periods, f"{work_dir}/report", block_cuts)
+            new.unpersist()
+        finally:
+            fresh.unpersist()
+            events.unpersist()
+
+    return run
+
+
+def _report_stream(lines: DataFrame, runs: DataFrame, work_dir: str, body: Callable, block_cuts: int, trigger: dict | None) -> StreamingQuery:
     periods = latency.report_periods(runs)
     centre_runs = runs.where(F.col("kind") == "callcentre")
-    body = _report_batch(
-        report, f"{work_dir}/store", f"{work_dir}/report", periods, centre_runs, block_cuts
-    )
-    writer = lines.writeStream.foreachBatch(body).option(
-        "checkpointLocation", f"{work_dir}/checkpoint"
-    )
-    return _start(writer, trigger or {"availableNow": True})
+    writer = lines.writeStream.foreachBatch(body(work_dir, periods, centre_runs, block_cuts))
+    return _start(writer.option("checkpointLocation", f"{work_dir}/checkpoint"), trigger or {"availableNow": True})
 
 
 def latency_report_stream(
@@ -270,10 +297,10 @@ def latency_report_stream(
     """Keep the call-centre latency report at ``work_dir/report`` up to date.
 
     ``lines`` is a stream of trace lines and ``runs`` the static run table.
-    ``work_dir`` holds the event store, the report table and the query's
+    ``work_dir`` holds the summaries, the report table and the query's
     checkpoint; start the query again with the same folder to resume.
     """
-    return _report_stream(lines, runs, work_dir, _latency_rows, block_cuts, trigger)
+    return _report_stream(lines, runs, work_dir, _latency_batch, block_cuts, trigger)
 
 
 def throughput_report_stream(
@@ -284,7 +311,7 @@ def throughput_report_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the call-centre throughput report at ``work_dir/report`` up to date."""
-    return _report_stream(lines, runs, work_dir, _throughput_rows, block_cuts, trigger)
+    return _report_stream(lines, runs, work_dir, _throughput_batch, block_cuts, trigger)
 
 
 def read_latency_report(spark: SparkSession, work_dir: str) -> DataFrame:
