@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pytest
-
 from tracelens.functions import decode
 from tracelens.operators import grid, latency, series, throughput
 from tracelens.sources.traces import decode_trace_lines
@@ -95,13 +93,14 @@ def test_meter_empty_period_repeats_and_orphans(spark):
     assert [(o.entity_id, o.stage) for o in orphans] == [(99, "served")]
 
 
-def test_throughput_known_case(spark):
-    rows = [(10, "entrante", 1), (35, "entrante", 2), (45, "entrante", 3), (81, "finalizada", 1)]
-    data = [("r1", i, t * 1_000_000, p, [float(v), 1.0]) for i, (t, p, v) in enumerate(rows)]
+def test_throughput_counts_repeated_lines_once(spark):
+    # Made-up events: 3 calls in the first 20 s, one line of them repeated; 2 solved in the third period.
+    rows = [(1, "entrante", 7), (1, "entrante", 7), (2, "entrante", 8), (19, "entrante", 9), (40, "finalizada", 7), (59, "finalizada", 8), (61, "atendida", 9)]
+    data = [("r", i, t * 1_000_000, p, [float(v), 1.0]) for i, (t, p, v) in enumerate(rows)]
     events = spark.createDataFrame(data, "run_id string, line_no long, time_us long, port string, value array<double>")
-    periods = spark.createDataFrame([("r1", 60_000_000)], "run_id string, period_us long")
-    got = {r.cut_us: (r.n_arrived, r.n_solved) for r in throughput.throughput_report(events, periods).collect()}
-    assert got == {60_000_000: (3, 0), 120_000_000: (0, 1)}
+    periods = spark.createDataFrame([("r", 20_000_000)], "run_id string, period_us long")
+    got = {r.cut_us // 1_000_000: tuple(r)[2:] for r in throughput.throughput_report(events, periods).collect()}
+    assert got == {20: (3, 0, 0.0, 0.0), 40: (0, 0, 0.0, 0.0), 60: (0, 2, 0.1, 2 / 60), 80: (0, 0, 0.0, 2 / 80)}
 
 
 def test_histogram_and_poisson(spark):
@@ -124,47 +123,32 @@ def test_inter_arrival_one_per_second(spark):
     assert len(gaps) == 49 and {g.gap_s for g in gaps} == {1.0}
 
 
-AIR = 0.000195
-
-
-def _readings(spark, obstacles):
-    specs = spark.createDataFrame([("g", 10, 10, AIR, 1.0)], "grid_id string, n_rows int, n_cols int, default_mu double, intensity double")
-    obs = spark.createDataFrame([("g", r, c, None, mu) for r, c, mu in obstacles],
-                                "grid_id string, row int, col int, material string, mu double")
-    mats = spark.createDataFrame([("air", AIR)], "material string, mu double")
-    built = grid.build_grid(specs, obs, mats)
-    return {r.row: r for r in grid.radiography_scan(grid.cells_of_layers(built)).collect()}, built
-
-
-def test_grid_depths(spark):
-    box = [(0, 4, 5.0), (1, 4, 2.72), (1, 9, 2.72)] + [(1, c, 0.435) for c in range(5, 9)]
-    box += [(r, c, 2.72) for r in range(2, 8) for c in (4, 9)] + [(8, c, 3.8) for c in range(4, 10)]
-    scans, built = _readings(spark, box)
-    assert math.isclose(scans[9].depth, 0.001755, rel_tol=1e-9)
-    assert math.isclose(scans[9].reading, 0.998246539, rel_tol=1e-8)
-    assert math.isclose(scans[0].depth, 5.00156, rel_tol=1e-9)
-    assert math.isclose(scans[0].reading, 0.006727444, rel_tol=1e-6)
-    assert math.isclose(scans[1].depth, 7.180585, rel_tol=1e-9)
-    assert math.isclose(scans[2].depth, 5.441365, rel_tol=1e-9)
-    assert math.isclose(scans[8].depth, 22.800585, rel_tol=1e-9)
-
-    simulated = {r.row: r for r in grid.simulated_last_column(built).collect()}
-    for row, scan in scans.items():
-        assert math.isclose(simulated[row].reading, scan.reading, rel_tol=1e-12)
-        assert simulated[row].blocked_col is None
-
-
-def test_simulated_column_rules_for_zero_and_negative(spark):
-    rows = [("g", r, c, 1, mu) for r, c, mu in
-            [(0, 1, 0.0), (0, 2, 0.5), (0, 3, 0.0), (1, 1, -1.0), (1, 2, 0.5), (1, 3, 0.5), (2, 3, -2.0), (2, 2, 0.5)]]
-    rows += [("g", r, 0, 0, 2.0) for r in range(3)] + [("g", r, 0, 1, 0.1) for r in range(3)]
-    rows += [("g", 2, 1, 1, 0.0)]
-    df = spark.createDataFrame(rows, "grid_id string, row int, col int, layer int, value double")
-    got = {r.row: r for r in grid.simulated_last_column(df).collect()}
-    assert got[0].reading == pytest.approx(2.0 * math.exp(-0.5))
-    assert (got[1].reading, got[1].blocked_col) == (0.0, 1)
-    # A negative coefficient in the last column: the output rule passes the value on.
-    assert got[2].reading == pytest.approx(2.0 * math.exp(-0.5))
+def test_grid_readings_by_hand(spark):
+    specs = spark.createDataFrame([("g", 3, 5, 0.25, None)], "grid_id string, n_rows int, n_cols int, default_mu double, intensity double")
+    # Made-up obstacles: one in the source column, two in one cell, one by its material, one outside.
+    rows = [(0, 0, None, 9.0), (1, 2, None, 1.0), (1, 2, None, 2.0), (2, 4, " Lead ", None), (3, 1, None, 5.0), (0, 1, None, -1.0)]
+    obstacles = spark.createDataFrame([("g", *r) for r in rows], "grid_id string, row int, col int, material string, mu double")
+    cells = grid.dense_cells(specs, obstacles, spark.createDataFrame([("lead", 0.5)], "material string, mu double"))
+    depths = {0: 1.0, 1: 2.75, 2: 1.25}
+    for r in grid.radiography_scan(cells).collect():
+        assert math.isclose(r.depth, depths[r.row]) and math.isclose(r.reading, math.exp(-depths[r.row]))
+    inner = {(r.row, r.col): r.depth for r in grid.attenuation_profile(cells).collect()}
+    assert inner[1, 0] == 0.0 and inner[1, 1] == 0.25 and inner[1, 2] == 2.25
+
+
+def test_cell_changes_that_the_ray_allows(spark):
+    # One row of three cells: source 8, then two that halve the ray.
+    half = math.log(2)
+    cells = spark.createDataFrame([("r", 0, c, half, 8.0) for c in range(3)], "run_id string, row int, col int, mu double, i0 double")
+    cases = [
+        (0, 0, 8.0, "advance"), (0, 0, 0.0, "reset"), (1, 0, 4.0, "advance"), (1, 0, 0.0, "reset"), (2, 0, 2.0, "advance"),
+        (2, 0, 0.0, "wrong_value"), (1, 0, 2.0, "wrong_value"), (1, 1, half, "advance"), (1, 1, 1.0, "changed_coefficient"), (3, 0, 0.0, "outside_grid"),
+        (1, 2, 0.0, "outside_grid"),
+    ]
+    rows = [("r", "p", i, i, 0, col, layer, value) for i, (col, layer, value, _) in enumerate(cases)]
+    updates = spark.createDataFrame(rows, "run_id string, path string, line_no long, time_us long, row int, col int, layer int, value double")
+    got = {r.line_no: (r.verdict, r.ok) for r in grid.check_cell_rules(updates, cells).collect()}
+    assert got == {i: (c[3], c[3] in ("advance", "reset")) for i, c in enumerate(cases)}
 
 
 def test_stack_slices_rotates(spark):

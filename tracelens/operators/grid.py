@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import ordered, paths
 from tracelens.functions.decode import NUMBER, decode_address, element, plain_decimal
+from tracelens.session import checkpoint_table
 
 DEFAULT_MU = 0.1
 DEFAULT_INTENSITY = 1.0
@@ -190,11 +191,12 @@ def stack_slices(scans: DataFrame, specs: DataFrame, layout: DataFrame) -> DataF
 def ordered_layout(grids: DataFrame) -> DataFrame:
     """Number grids as slices 0, 1, ... in ascending ``grid_id`` order.
 
-    The numbering is a bucketed rank (buckets by id prefix), so a long grid
-    list is not ranked in one task.
+    Ids are sorted across the cluster and numbered within each sorted part,
+    so a long grid list is not ranked in one task, however alike its ids are.
     """
-    ids = grids.select("grid_id").distinct().withColumn("_b", F.substring("grid_id", 1, 3))
-    ranked = ordered.ranked(ids, [], [F.col("grid_id")], "_b", "_n")
+    ids = grids.select("grid_id").distinct().repartitionByRange("grid_id").withColumn("_part", F.spark_partition_id())
+    # Stored, since the parts must stay as they are when read twice.
+    ranked = ordered.ranked(checkpoint_table(grids.sparkSession, ids, "grid-order"), [], [F.col("grid_id")], "_part", "_n")
     return ranked.select((F.col("_n") - 1).cast("int").alias("slice"), "grid_id")
 
 
@@ -213,18 +215,6 @@ def grid_state_lines(grid: DataFrame) -> DataFrame:
     return ranked.select("grid_id", "line_no", "line")
 
 
-def write_grid_files(lines: DataFrame, path: str) -> None:
-    """Write one text file per grid under ``path/grid_id=<id>/``, lines in order."""
-    (
-        lines.repartition("grid_id")
-        .sortWithinPartitions("grid_id", "line_no")
-        .select("grid_id", "line")
-        .write.mode("overwrite")
-        .partitionBy("grid_id")
-        .text(path)
-    )
-
-
 def parse_grid_lines(val_lines: DataFrame) -> DataFrame:
     """Every non-blank state-file line with its cell and value, or ``error`` set."""
     text = F.regexp_replace("line", r"^\s+|\s+$", "")
@@ -395,116 +385,120 @@ def grid_frames(initial: DataFrame, updates: DataFrame, tick_times: DataFrame, r
     )
 
 
-def _step_factor(mu, col, last_col):
-    """What one cell does to the intensity arriving from its left neighbour.
+def interval_frames(initial: DataFrame, updates: DataFrame, interval_us: int) -> DataFrame:
+    """Each run's grid at a fixed interval, one array of cell values for every grid row.
 
-    The cell rules, tried in order, give: a coefficient above 0 attenuates
-    by ``exp(-mu)``; a coefficient of exactly 0 passes the value on; a
-    negative coefficient matches no advancing rule, so the ray stops there,
-    except in the last column, whose output rule copies its neighbour's
-    value unchanged.
+    ``initial`` is ``run_id, row, col, layer, value``, frame 0.  Frames follow
+    at each multiple of ``interval_us``, up to the first at or after the run's
+    last update; a cell has the value of its latest update (largest time, then
+    line) by then.  Arrays reach from column 0 to the run's largest column,
+    null where the grid has no cell.
+
+    The frame that first shows an update follows from its time, so a cell's
+    updates become ranges of frames directly: cells are never joined to frames.
     """
-    return (
-        F.when(mu > 0, F.exp(-mu))
-        .when(mu == 0, F.lit(1.0))
-        .when(col == last_col, F.lit(1.0))
-        .otherwise(F.lit(0.0))
+    key = ["run_id", *CELL_KEY]
+    frame = F.greatest(F.ceil(F.col("time_us") / interval_us), F.lit(1)).cast("long")
+    sizes = initial.groupBy("run_id").agg(F.max("col").alias("_last_col"))
+    last = updates.groupBy("run_id").agg(F.max("time_us").alias("time_us")).select("run_id", frame.alias("_last"))
+    sizes = sizes.join(last, "run_id", "left").fillna(0, ["_last"])
+
+    # Cells that a row lacks are there too, with null for a value, so that all arrays are of one length.
+    rows = initial.select("run_id", "layer", "row").distinct().join(sizes.select("run_id", "_last_col"), "run_id").withColumn("_zero", F.lit(0))
+    columns = ordered.counted(rows, "_zero", "_last_col", "col").select("run_id", "row", F.col("col").cast("int").alias("col"), "layer")
+    start = columns.join(initial, key, "left").select(*key, F.lit(0).cast("long").alias("_from"), "value")
+    latest = F.max_by("value", F.struct("time_us", "line_no")).alias("value")
+    changes = updates.join(initial.select(*key), key, "left_semi").groupBy(*key, frame.alias("_from")).agg(latest)
+    following = F.lead("_from").over(Window.partitionBy(*key).orderBy("_from"))
+    spans = start.unionByName(changes).withColumn("_next", following).join(sizes, "run_id")
+    spans = spans.withColumn("_to", F.coalesce(F.col("_next") - 1, F.col("_last")))
+
+    shown = ordered.counted(spans.select(*key, "value", "_from", "_to"), "_from", "_to", "frame_no")
+    line = F.array_sort(F.collect_list(F.struct("col", "value")))
+    return shown.groupBy("run_id", "frame_no", "layer", "row").agg(F.transform(line, lambda c: c.value).alias("values")).select(
+        "run_id", F.col("frame_no").cast("int").alias("frame_no"), (F.col("frame_no") * interval_us).alias("frame_us"), "layer", "row", "values"
+    )
+
+
+def logged_detector(scans: DataFrame, updates: DataFrame, runs: DataFrame, specs: DataFrame) -> DataFrame:
+    """Detector readings as each run logged them, next to those of the grid it was given.
+
+    ``scans`` is :func:`radiography_scan`, ``updates`` :func:`cell_updates`
+    and ``runs`` names each run's ``grid_id``.  One row per run and row of its
+    specified grid; ``logged_reading`` is the last intensity that the run
+    logged for the row's last column, null if there is none.
+    """
+    readings = runs.select("run_id", "grid_id").join(scans, "grid_id").join(specs.select("grid_id", (F.col("n_cols") - 1).alias("last_col")), "grid_id")
+    logged = updates.where(F.col("layer") == INTENSITY).groupBy("run_id", "row", F.col("col").alias("last_col"))
+    logged = logged.agg(F.max_by("value", F.struct("time_us", "line_no")).alias("logged_reading"))
+    return readings.join(logged, ["run_id", "row", "last_col"], "left").select(
+        "run_id", "grid_id", "row", "last_col", "reading", "logged_reading", (F.col("logged_reading") - F.col("reading")).alias("difference")
     )
 
 
-def simulated_profile(cells: DataFrame) -> DataFrame:
-    """Intensity each cell takes when the ray reaches it, step by step as the cell rules compute it.
+# Share of a value by which a logged one may differ: logs have six digits.
+READING_TOLERANCE = 1e-4
 
-    Column 0 holds the source intensity (no ray leaves a source of 0 or
-    less).  Each further column multiplies the value arriving from its left
-    by its step factor, in column order, so the floating-point result is the
-    one the simulator's chain of transitions produces.  Returns ``grid_id,
-    row, col, mu, value, closed_form, blocked`` where ``closed_form`` is
-    ``I0 * exp(-depth)`` and ``blocked`` marks cells behind a stopping cell.
-    The running product is a window over one grid row, never a whole grid.
-    """
-    last = cells.groupBy("grid_id", "row").agg(F.max("col").alias("_last_col"))
-    cells = cells.join(last, ["grid_id", "row"])
-    factor = F.when(
-        F.col("col") == 0, F.when(F.col("i0") > 0, F.col("i0")).otherwise(F.lit(0.0))
-    ).otherwise(_step_factor(F.col("mu"), F.col("col"), F.col("_last_col")))
-    along = Window.partitionBy("grid_id", "row").orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
-    entered = F.when(F.col("col") >= 1, F.col("mu")).otherwise(F.lit(0.0))
-    stops = F.when((F.col("col") >= 1) & (F.col("col") < F.col("_last_col")) & (F.col("mu") < 0), 1).otherwise(0)
-    return cells.select(
-        "grid_id",
-        "row",
-        "col",
-        "mu",
-        "_last_col",
-        F.product(factor).over(along).alias("value"),
-        (F.col("i0") * F.exp(-F.sum(entered).over(along))).alias("closed_form"),
-        (F.sum(stops).over(along) > 0).alias("blocked"),
-    )
 
+def compare_logged_readings(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each run's detector should read, by either rule for the last column, and what it logged.
 
-def simulated_last_column(cells: DataFrame) -> DataFrame:
-    """The detector value each row's last cell is left with once the ray has passed.
-
-    Next to it: the closed-form reading ``I0 * exp(-depth)`` and the first
-    column whose negative coefficient stops the ray, if any.
+    ``cells`` is the starting grid of each run (``run_id, row, col, layer,
+    value``), of which any cell may be missing and counts as 0; ``updates``
+    are its logged changes.  The last column is the largest of the run.
     """
-    profile = simulated_profile(cells)
-    first_stop = (
-        profile.where((F.col("col") >= 1) & (F.col("col") < F.col("_last_col")) & (F.col("mu") < 0))
-        .groupBy("grid_id", "row")
-        .agg(F.min("col").alias("blocked_col"))
-    )
-    return (
-        profile.where(F.col("col") == F.col("_last_col"))
-        .join(first_stop, ["grid_id", "row"], "left")
-        .select(
-            "grid_id",
-            "row",
-            F.col("col").alias("last_col"),
-            F.col("value").alias("reading"),
-            F.col("closed_form").alias("closed_form_reading"),
-            (F.col("value") - F.col("closed_form")).alias("difference"),
-            "blocked_col",
-        )
+    last = cells.groupBy("run_id").agg(F.max("col").alias("_last"))
+    mu = F.when((F.col("layer") == COEFFICIENT) & (F.col("col") >= 1), F.col("value")).otherwise(0.0)
+    source = F.when((F.col("layer") == INTENSITY) & (F.col("col") == 0), F.col("value"))
+    rows = cells.join(last, "run_id").groupBy("run_id", "row", "_last").agg(
+        F.coalesce(F.max(source), F.lit(0.0)).alias("_i0"), F.sum(mu).alias("_depth"), F.sum(F.when(F.col("col") < F.col("_last"), mu).otherwise(0.0)).alias("_inner")
+    )
+    logged = updates.where(F.col("layer") == INTENSITY).groupBy("run_id", "row", F.col("col").alias("_last"))
+    logged = logged.agg(F.max_by("value", F.struct("time_us", "line_no")).alias("logged_reading"))
+    fits = lambda reading: F.abs(F.col("logged_reading") - F.col(reading)) <= READING_TOLERANCE * F.abs(reading)
+    verdict = (
+        F.when(F.col("logged_reading").isNull(), "missing")
+        .when(fits("attenuated_reading") & fits("copied_reading"), "both")
+        .when(fits("attenuated_reading"), "attenuated")
+        .when(fits("copied_reading"), "copied")
+        .otherwise("neither")
+    )
+    readings = rows.join(logged, ["run_id", "row", "_last"], "left").select(
+        "run_id", "row",
+        (F.col("_i0") * F.exp(-F.col("_depth"))).alias("attenuated_reading"),
+        (F.col("_i0") * F.exp(-F.col("_inner"))).alias("copied_reading"),
+        "logged_reading",
     )
+    return readings.withColumn("verdict", verdict)
 
 
 # Relative tolerance for logged values, which the simulator prints rounded.
 LOG_VALUE_TOLERANCE = 1e-6
 
 
-def check_cell_rules(updates: DataFrame, grid: DataFrame, tolerance: float = LOG_VALUE_TOLERANCE) -> DataFrame:
-    """Check every logged cell change of a grid run against what the cell rules allow.
+def check_cell_rules(updates: DataFrame, cells: DataFrame, tolerance: float = LOG_VALUE_TOLERANCE) -> DataFrame:
+    """Check every logged cell change of a grid run against what can happen to the cell.
 
     ``updates`` are the run's cell changes (``run_id, path, line_no,
-    time_us, row, col, layer, value``) and ``grid`` the starting grid of
-    each run (``run_id, row, col, layer, value``).  An intensity cell may
-    take the value the ray brings it (:func:`simulated_profile`) or drop to
-    0 once the ray has moved on; coefficient cells never change.  Verdicts:
-    ``advance``, ``reset``, ``wrong_value``, ``changed_coefficient``,
-    ``outside_grid``.
+    time_us, row, col, layer, value``) and ``cells`` the grid of each run
+    (``run_id, row, col, mu, i0``).  An intensity cell may take the value that
+    the ray brings it (:func:`attenuation_profile`), or drop to 0 once its
+    right neighbour is lit, which the last column does not have; coefficient
+    cells never change.  Verdicts: ``advance``, ``reset``, ``wrong_value``,
+    ``changed_coefficient``, ``outside_grid``.
     """
-    keyed = grid.withColumnRenamed("run_id", "grid_id")
-    profile = simulated_profile(keyed).select(
-        F.col("grid_id").alias("run_id"), "row", "col", F.col("value").alias("expected"), "mu"
-    )
-    checked = updates.join(profile, ["run_id", "row", "col"], "left")
-    close = F.abs(F.col("value") - F.col("expected")) <= tolerance * F.greatest(
-        F.abs("expected"), F.lit(1e-300)
-    )
+    profile = attenuation_profile(cells.withColumnRenamed("run_id", "grid_id"))
+    profile = profile.select(F.col("grid_id").alias("run_id"), "row", "col", F.col("intensity").alias("_intensity"), "mu")
+    last = cells.groupBy("run_id").agg(F.max("col").alias("_last"))
+    is_mu = F.col("layer") == COEFFICIENT
+    checked = updates.join(profile, ["run_id", "row", "col"], "left").join(last, "run_id", "left")
+    checked = checked.withColumn("expected", F.when(is_mu, F.col("mu")).otherwise(F.col("_intensity")))
+    close = F.abs(F.col("value") - F.col("expected")) <= tolerance * F.abs("expected")
     verdict = (
         F.when(F.col("expected").isNull() | ~F.col("layer").isin(INTENSITY, COEFFICIENT), "outside_grid")
-        .when(F.col("layer") == COEFFICIENT,
-              F.when(F.abs(F.col("value") - F.col("mu")) <= tolerance * F.greatest(F.abs("mu"), F.lit(1e-300)),
-                     "advance").otherwise("changed_coefficient"))
-        .when((F.col("value") == 0) & (F.col("col") > 0), "reset")
         .when(close, "advance")
+        .when(is_mu, "changed_coefficient")
+        .when((F.col("value") == 0) & (F.col("col") < F.col("_last")), "reset")
         .otherwise("wrong_value")
     )
-    return checked.select(
-        "run_id", "path", "line_no", "time_us", "row", "col", "layer", "value",
-        F.when(F.col("layer") == COEFFICIENT, F.col("mu")).otherwise(F.col("expected")).alias("expected"),
-        verdict.alias("verdict"),
-        (verdict.isin("advance", "reset")).alias("ok"),
-    )
+    return checked.select(*updates.columns, "expected", verdict.alias("verdict"), verdict.isin("advance", "reset").alias("ok"))

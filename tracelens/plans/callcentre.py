@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.operators import flows, latency, series, throughput
-from tracelens.plans.common import run_output_events, runs
+from tracelens.functions.paths import run_id
+from tracelens.operators import flows, latency, scenarios, series, throughput
+from tracelens.plans import logs as log_jobs
+from tracelens.plans.common import run_output_events, runs, stored, trace_events
+from tracelens.session import checkpoint_table
+from tracelens.sources import logs
+from tracelens.sources.tables import read_table
+from tracelens.sources.traces import decode_trace_lines, valid_events
 
 CALLCENTRE = "callcentre"
 
@@ -19,10 +25,50 @@ def _stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.lifecycle(run_output_events(spark, data_dir, CALLCENTRE, list(latency.STAGE_PORTS)))
 
 
+def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latency.report_periods(runs(spark, data_dir), CALLCENTRE)
+
+
 def centre_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and report cut: mean and max wait and total time, zeros for empty periods."""
-    periods = latency.report_periods(runs(spark, data_dir), CALLCENTRE)
-    return latency.latency_report(_stages(spark, data_dir), periods)
+    """Per run and report cut: mean and max wait and total time, zeros for empty periods; stored by run."""
+    report = latency.latency_report(_stages(spark, data_dir), _periods(spark, data_dir))
+    return stored(spark, report, "latency-report", error_col=None)
+
+
+def orphan_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that calls without a recorded arrival distort, with and without these calls."""
+    return latency.orphan_effect(_stages(spark, data_dir), _periods(spark, data_dir))
+
+
+def run_acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All behaviour checks of the call-centre model over every recorded run."""
+    centre = runs(spark, data_dir).where(F.col("kind") == CALLCENTRE)
+    is_output = (F.col("file_kind") == "out") & F.lower("port").isin([p.lower() for p in scenarios.CHECKED_PORTS])
+    is_stop = (F.col("file_kind") == "ev") & (F.col("port") == "in_parar")
+    events = valid_events(trace_events(spark, data_dir)).where(is_output | is_stop).join(centre, "run_id", "left_semi")
+    events = checkpoint_table(spark, events.select("run_id", "file_kind", "line_no", "time_us", "port", "value"), "checked-events")
+    return scenarios.acceptance_report(events.where("file_kind = 'out'"), series.stop_events(events), centre)
+
+
+def centre_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and report period: how busy the agents were."""
+    events = _centre_events(spark, data_dir, *latency.STAGE_PORTS)
+    return scenarios.usage_report(events, _periods(spark, data_dir), runs(spark, data_dir))
+
+
+def agent_count_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether calls take less time with more agents, and how sure that is."""
+    centre = runs(spark, data_dir).where(F.col("kind") == CALLCENTRE)
+    return scenarios.agent_count_effect(lifecycle_latency(spark, data_dir), centre)
+
+
+def model_settings_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which distribution reproduces the gaps between calls and the service times of each run."""
+    events = _centre_events(spark, data_dir, *latency.STAGE_PORTS)
+    gaps = series.inter_arrival(series.arrivals(events)).select("run_id", F.lit("gap").alias("sample"), (F.col("time_us") - F.col("prev_time_us")).alias("value_us"))
+    service = flows.call_journey(events).select("run_id", F.lit("service").alias("sample"), (F.col("finished_us") - F.col("served_us")).alias("value_us"))
+    samples = checkpoint_table(spark, gaps.unionByName(service.where("value_us >= 0")), "time-samples")
+    return scenarios.fit_distributions(samples)
 
 
 def latency_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +77,7 @@ def latency_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     Milestones without a flag are left out; both groups are reported for
     every cut, zeros where empty.
     """
-    periods = latency.report_periods(runs(spark, data_dir), CALLCENTRE)
+    periods = _periods(spark, data_dir)
     customer = F.when(F.col("flag").isNotNull(), F.col("flag") == 1)
     groups = [{"customer": True}, {"customer": False}]
     return latency.latency_report(
@@ -64,9 +110,9 @@ def _centre_events(spark: SparkSession, data_dir: str, *ports: str, read_once: b
 
 
 def centre_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and cut: calls arrived and solved, solved per second in the period and cumulatively."""
-    periods = latency.report_periods(runs(spark, data_dir), CALLCENTRE)
-    return throughput.throughput_report(_centre_events(spark, data_dir, *latency.STAGE_PORTS), periods)
+    """Per run and cut: calls arrived and solved, solved per second in the period and cumulatively; stored by run."""
+    report = throughput.throughput_report(_centre_events(spark, data_dir, *latency.STAGE_PORTS), _periods(spark, data_dir))
+    return stored(spark, report, "throughput-report", error_col=None)
 
 
 def inter_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,13 +192,20 @@ METER_NAMES = ("meter", "medidor")
 
 
 def meter_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports the meter logged, next to the report recomputed from the run's trace."""
-    from tracelens.plans import logs as log_jobs
-
-    centre = runs(spark, data_dir).where(F.col("kind") == CALLCENTRE).select("run_id")
-    messages = log_jobs._valid(spark, data_dir).join(centre, "run_id", "left_semi")
-    origin = F.regexp_extract("model_origin", r"^([^(]+)", 1)
-    meter_output = messages.where(
-        (F.col("message_type") == "Y") & F.lower(origin).isin(*METER_NAMES)
-    ).select("run_id", "line_no", "time_us", "value")
-    return latency.reconcile_meter_reports(meter_output, centre_latency_report(spark, data_dir))
+    """Reports that meters logged, in recorded runs and in small test runs, next to those recomputed from the same run's trace."""
+    centre = runs(spark, data_dir).where(F.col("kind") == CALLCENTRE).select("run_id", "report_period_s", "kind")
+    test_lines = read_table(spark, data_dir, "test_run_lines")
+    test_traces, test_logs = (test_lines.where(F.col("path").endswith(end)) for end in ("/out/centre.out", ".log"))
+    tests = test_traces.select(run_id("path").alias("run_id"), F.lit(None).cast("double").alias("report_period_s"), F.lit(CALLCENTRE).alias("kind"))
+    periods = latency.report_periods(centre.unionByName(tests.distinct()), CALLCENTRE)
+
+    messages = log_jobs._valid(spark, data_dir).unionByName(logs.valid_messages(logs.type_messages(logs.split_all_log_lines(test_logs))))
+    is_meter = F.lower(F.regexp_extract("model_origin", r"^([^(]+)", 1)).isin(*METER_NAMES)
+    reports = messages.where((F.col("message_type") == "Y") & is_meter).join(periods, "run_id", "left_semi")
+    reports = checkpoint_table(spark, reports.select("run_id", "line_no", "time_us", "value"), "meter-output")
+
+    # Only traces of runs with a meter log are made into reports.
+    recorded = _centre_events(spark, data_dir, *latency.STAGE_PORTS, read_once=True)
+    events = recorded.unionByName(valid_events(decode_trace_lines(test_traces)).select(*recorded.columns))
+    events = checkpoint_table(spark, events.join(reports.select("run_id").distinct(), "run_id", "left_semi"), "metered-events")
+    return latency.reconcile_meter_reports(reports, latency.latency_report(latency.lifecycle(events), periods))

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.session import checkpoint_table
+from tracelens.session import checkpoint_table, work_dir
+from tracelens.sinks import stored_by_run
 from tracelens.sources.tables import read_table
 from tracelens.sources.traces import decode_trace_lines, valid_events
 
@@ -40,3 +41,12 @@ def run_output_events(
     events = events.where(F.lower("port").isin([p.lower() for p in ports]))
     events = events.select("run_id", "line_no", "time_us", "port", "value").join(kind_runs, "run_id", "left_semi")
     return events if read_once else checkpoint_table(spark, events, f"{kind}-events")
+
+
+def stored(spark: SparkSession, rows: DataFrame, name: str, **how) -> DataFrame:
+    """Store a job's result by run in the shared work folder and return the stored table; see :func:`sinks.store_runs`.
+
+    A deployment that keeps one table for all its loads calls
+    :func:`sinks.store_runs` with a fixed folder, where a rerun replaces its runs.
+    """
+    return stored_by_run(spark, rows, work_dir(spark, name), **how)

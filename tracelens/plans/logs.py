@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.operators import inventory, messages
-from tracelens.plans.common import runs, trace_events
+from tracelens.plans.common import runs, stored, trace_events
 from tracelens.sources import logs
 from tracelens.sources.tables import read_table
 
@@ -24,8 +24,12 @@ def log_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every indexed log line as a typed message, ``error`` set where it does not decode."""
-    return logs.type_messages(log_raw_fields(spark, data_dir))
+    """The message table: every indexed log line as a typed message, ``error`` set where it does not decode.
+
+    It is stored by run and component, with the lines that do not decode in
+    partitions of their own.  ``log_index_audit`` tells which files no index lists.
+    """
+    return stored(spark, logs.type_messages(log_raw_fields(spark, data_dir)), "messages", by=["component"])
 
 
 def log_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def log_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.valid_messages(log_ingest(spark, data_dir))
+    return logs.valid_messages(logs.type_messages(log_raw_fields(spark, data_dir)))
 
 
 def typed_io_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "log_lines": LINES,
     "val_lines": LINES,
     "model_lines": LINES,
+    "test_run_lines": LINES,
     "grid_specs": T.StructType(
         [
             T.StructField("grid_id", T.StringType()),
