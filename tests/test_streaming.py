@@ -118,3 +118,20 @@ def test_log_stream_waits_for_index_entries(spark, data_dir):
     ).awaitTermination()
 
     _assert_same(reports.read_ingested_logs(spark, work), log_jobs.log_ingest(spark, data_dir))
+
+
+def test_later_index_moves_a_log_without_rewriting_it(spark, tmp_path):
+    # Made-up index and log: the second index line renames the only component's file, which empties the run.
+    lines = "path string, line_no long, line string"
+    folder, log = "/data/sims/r/logs", "/data/sims/r/logs/a.log"
+
+    def add(table, rows):
+        spark.createDataFrame(rows, lines).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}")
+        streams = [reports.line_stream(spark, f"{tmp_path}/{t}") for t in ("index", "logs")]
+        reports.log_ingest_stream(*streams, f"{tmp_path}/work").awaitTermination()
+        return [(r.run_id, r.component, r.message_type, r.time_us) for r in reports.read_ingested_logs(spark, f"{tmp_path}/work").collect()]
+
+    os.makedirs(tmp_path / "index")
+    assert add("logs", [(log, 1, "0 / L / I / 00:00:01:000:0 / top(00) / desk(01)")]) == []
+    assert add("index", [(f"{folder}/index.log", 1, "files"), (f"{folder}/index.log", 2, "desk : a.log")]) == [("r", "desk", "I", 1_000_000)]
+    assert add("index", [(f"{folder}/index.log", 3, "desk : b.log")]) == []

@@ -10,8 +10,8 @@ resumes from its saved progress.
   the periodic report tables up to date with the incremental scheme of
   :mod:`tracelens.streaming.incremental`, so late lines update the periods
   they fall in and the final tables equal the batch reports.
-* :func:`log_ingest_stream` types component log lines, matched to index
-  entries that may arrive before or after them, the same way.
+* :func:`log_ingest_stream` types component log lines once; they are matched
+  to index entries, which may arrive before or after them, when read.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tracelens.functions import paths
 from tracelens.functions.ordered import counted
 from tracelens.operators import latency, throughput
 from tracelens.sources import logs
@@ -322,9 +321,9 @@ def read_throughput_report(spark: SparkSession, work_dir: str) -> DataFrame:
     return incremental.read_result(spark, f"{work_dir}/report", THROUGHPUT_SCHEMA, THROUGHPUT_COLUMNS)
 
 
+# Typed log lines as they are stored: which run and component they belong to is for the index to say.
 MESSAGE_SCHEMA = T.StructType(
     [
-        T.StructField("component", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("message_type", T.StringType()),
@@ -337,56 +336,22 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("time2_us", T.LongType()),
         T.StructField("model_dest", T.StringType()),
         T.StructField("error", T.StringType()),
-        T.StructField("run_id", T.StringType()),
         T.StructField("quarantine", T.BooleanType()),
     ]
 )
-MESSAGE_COLUMNS = [
-    "run_id", "component", "path", "line_no", "message_type", "time_us", "model_origin", "port",
-    "value", "is_tuple", "time2", "time2_us", "model_dest", "error",
-]
-# Stored raw lines of both sources, keyed by the run folder of their own path.
-RAW_SCHEMA = T.StructType([*LINES.fields, T.StructField("run_key", T.StringType())])
 INDEX_SOURCE, LOG_SOURCE = "index", "log"
 
 
-def _log_batch(store_dir: str, out_dir: str) -> Callable[[DataFrame, int], None]:
-    index_store, log_store = f"{store_dir}/{INDEX_SOURCE}", f"{store_dir}/{LOG_SOURCE}"
-
+def _log_batch(work_dir: str) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.withColumn("run_key", F.coalesce(paths.run_id("path"), F.lit(""))).persist()
+        lines = batch.persist()
         try:
-            new_index = keyed.where(F.col("source") == INDEX_SOURCE).drop("source")
-            new_logs = keyed.where(F.col("source") == LOG_SOURCE).drop("source")
-            if keyed.isEmpty():
-                return
-            incremental.append_to_store(new_index, batch_id, index_store, ["run_key"])
-            incremental.append_to_store(new_logs, batch_id, log_store, ["run_key"])
-            index_lines = incremental.read_store(spark, index_store, RAW_SCHEMA)
-            log_lines = incremental.read_store(spark, log_store, RAW_SCHEMA)
-            if index_lines is None or log_lines is None:
-                return
-            resolved = logs.read_log_index(index_lines.select("path", "line_no", "line"))
-            # Runs to rewrite: those whose index changed, and those whose
-            # index names a file that gained lines in this batch.
-            touched = (
-                new_index.select(paths.run_id("path").alias("run_id"))
-                .unionByName(
-                    resolved.join(
-                        new_logs.select(F.col("path").alias("log_path")).distinct(), "log_path"
-                    ).select("run_id")
-                )
-                .distinct()
-            )
-            scoped_index = resolved.join(touched, resolved.run_id.eqNullSafe(touched.run_id), "left_semi")
-            messages = logs.type_messages(
-                logs.split_log_lines(log_lines.select("path", "line_no", "line"), scoped_index)
-            ).withColumn("quarantine", F.col("error").isNotNull())
-            # A run is replaced whole: rows of either kind may be gone.
-            incremental.overwrite_partitions(messages, out_dir, ["run_id"])
+            incremental.append_to_store(lines.where(F.col("source") == INDEX_SOURCE).drop("source"), batch_id, f"{work_dir}/index", ["path"])
+            typed = logs.type_messages(logs.split_all_log_lines(lines.where(F.col("source") == LOG_SOURCE)))
+            typed = typed.withColumn("quarantine", F.col("error").isNotNull()).select(*MESSAGE_SCHEMA.names)
+            incremental.append_to_store(typed, batch_id, f"{work_dir}/messages", ["quarantine", "path"])
         finally:
-            keyed.unpersist()
+            lines.unpersist()
 
     return run
 
@@ -394,23 +359,24 @@ def _log_batch(store_dir: str, out_dir: str) -> Callable[[DataFrame, int], None]
 def log_ingest_stream(
     index_lines: DataFrame, log_lines: DataFrame, work_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Type component log lines as they arrive, matched to their index entries.
-
-    Both inputs are streams of line tables.  A log line read before the
-    index entry that names its file is kept in the store and typed once the
-    entry arrives; a later entry for the same component replaces an earlier
-    one.  Each micro-batch rewrites the message partitions of the runs it
-    touched, so replays neither lose nor repeat a row; rows with ``error``
-    set have ``quarantine`` true.
+    """Type component log lines as they arrive, before or after the index entries that name their files.
+
+    Both inputs are streams of line tables.  Every log line is typed and
+    stored once, those with ``error`` set apart from the others; index lines are
+    stored beside them.  :func:`read_ingested_logs` brings the two together, so
+    an index that changes later rewrites no message.  A micro-batch that is
+    repeated replaces what it had written.
     """
     both = index_lines.withColumn("source", F.lit(INDEX_SOURCE)).unionByName(
         log_lines.withColumn("source", F.lit(LOG_SOURCE))
     )
-    writer = both.writeStream.foreachBatch(_log_batch(f"{work_dir}/store", f"{work_dir}/messages")).option(
-        "checkpointLocation", f"{work_dir}/checkpoint"
-    )
+    writer = both.writeStream.foreachBatch(_log_batch(work_dir)).option("checkpointLocation", f"{work_dir}/checkpoint")
     return _start(writer, trigger or {"availableNow": True})
 
 
 def read_ingested_logs(spark: SparkSession, work_dir: str) -> DataFrame:
-    return incremental.read_result(spark, f"{work_dir}/messages", MESSAGE_SCHEMA, MESSAGE_COLUMNS)
+    """The messages of all files that an index names by now, with the run and component that it gives them."""
+    index = logs.read_log_index(incremental.read_result(spark, f"{work_dir}/index", LINES, LINES.names))
+    entries = index.select("run_id", "component", F.col("log_path").alias("path"))
+    messages = incremental.read_result(spark, f"{work_dir}/messages", MESSAGE_SCHEMA, MESSAGE_SCHEMA.names)
+    return messages.join(entries, "path").select(*logs.MESSAGE_COLUMNS)
