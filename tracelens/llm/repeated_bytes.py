@@ -81,8 +81,20 @@ def later_repeats(pieces: np.ndarray, ids: np.ndarray, counts: np.ndarray, width
     """Occurrences of maximal repeats whose string also stands in a piece of a smaller id: piece, start in it, length.
 
     ``pieces`` has one row each, bytes raised by one and padded with zeros.
+    Equal ones have the same suffixes, so only one of them is sorted, and
+    stands for the occurrences of all.
     """
     size = pieces.shape[1]
+    _, number = np.unique(ids, return_inverse=True)
+    whole = np.ascontiguousarray(pieces).view(f"S{size}").ravel()
+    copies = np.argsort(number, kind="stable")
+    copies = copies[np.argsort(whole[copies], kind="stable")]
+    head = np.flatnonzero(np.concatenate(([True], whole[copies][1:] != whole[copies][:-1]))) if len(pieces) else copies
+    ends_of = np.append(head[1:], len(copies))[: len(head)]
+    # Copies in order of their text, then id, and the least and greatest id of each text.
+    of_text = np.repeat(np.arange(len(head)), ends_of - head) << 32 | number[copies]
+    lowest, highest = number[copies[head]], number[copies[ends_of - 1]]
+    pieces, counts = pieces[copies[head]], counts[copies[head]]
     piece, offset = np.repeat(np.arange(len(pieces)), counts), ranges(np.zeros(len(counts), np.int64), counts)
     flat = np.concatenate([np.pad(pieces, ((0, 0), (0, size))).ravel(), np.zeros(size, np.uint8)])
     suffixes = np.lib.stride_tricks.sliding_window_view(flat, size)[piece * 2 * size + offset]
@@ -104,22 +116,20 @@ def later_repeats(pieces: np.ndarray, ids: np.ndarray, counts: np.ndarray, width
         more = np.array(inner, np.int64)
         length, first, last = np.concatenate([length, more[:, 0]]), np.concatenate([first, more[:, 1]]), np.concatenate([last, more[:, 2]])
     begin, end = leaf[first], np.append(leaf, len(keys))[last + 1]
-    some = np.flatnonzero(end - begin > 1)
-    length, begin, end = length[some], begin[some], end[some]
     if not len(begin):
         return begin, begin, begin
     over = lambda f, x: f.reduceat(np.append(x, x[-1]), np.stack([begin, end], 1).ravel())[::2]
-    own = ids[piece]
-    least = over(np.minimum, own)
+    least = over(np.minimum, lowest[piece])
     # The byte before each occurrence; what stands before a piece is not known and counts as different.
     before = np.where(offset > 0, flat[piece * 2 * size + offset - 1].astype(np.int64), -1)
     diverse = (over(np.minimum, before) != over(np.maximum, before)) | (over(np.minimum, before) < 0)
-    some = np.flatnonzero(diverse & (over(np.maximum, own) > least))
+    some = np.flatnonzero(diverse & (over(np.maximum, highest[piece]) > least))
     member = ranges(begin[some], end[some] - begin[some])
     of = np.repeat(some, end[some] - begin[some])
-    later = own[member] > least[of]
-    member, of = member[later], of[later]
-    return piece[member], offset[member], length[of]
+    # All copies of each occurrence whose id is greater than the least.
+    later = np.searchsorted(of_text, piece[member] << 32 | least[of], "right")
+    n = ends_of[piece[member]] - later
+    return copies[ranges(later, n)], np.repeat(offset[member], n), np.repeat(length[of], n)
 
 
 def common_anchors(documents: DataFrame, width: int) -> np.ndarray:
