@@ -22,12 +22,27 @@ DEPTH = 2
 PART_BITS = 20
 # Each row has at most 2**29 bits, and so a sketch sent to tasks at most 128 MB.
 LARGEST_BITS = 29
+# Keys that a task sorts and sends together; more compress better but need more memory.
+KEYS_AT_ONCE = 1 << 21
 
 
 def cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
     return mix(keys ^ np.uint64(0x9E3779B97F4A7C15 * (row + 1) & (1 << 64) - 1)) >> np.uint64(64 - bits)
 
 
+def _gathered(parts: Iterator[np.ndarray], size: int = KEYS_AT_ONCE) -> Iterator[np.ndarray]:
+    """The same keys in arrays of about ``size``."""
+    held, n = [], 0
+    for keys in parts:
+        held.append(keys)
+        n += len(keys)
+        if n >= size:
+            yield np.concatenate(held)
+            held, n = [], 0
+    if n:
+        yield np.concatenate(held)
+
+
 class RepeatSketch:
     def __init__(self, bits: int, marks: np.ndarray):
         self.bits, self.marks = bits, marks
@@ -56,17 +71,17 @@ def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], Iterator[np.n
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            found = np.concatenate([np.zeros(0, np.uint64), *keys_of(batch.column("text"))])
+        for found in _gathered(keys for batch in batches for keys in keys_of(batch.column("text"))):
             rows, numbers, data = [], [], []
             for row in range(DEPTH):
-                at = np.sort(cells(found, row, bits))
-                part = at >> np.uint64(PART_BITS)
-                bounds = np.flatnonzero(np.diff(part, prepend=np.uint64(1 << 63)))
-                for cell in np.split(at, bounds[1:]) if len(at) else []:
+                at = cells(found, row, bits).astype(np.uint32)
+                at.sort()
+                bounds = np.searchsorted(at, np.arange((1 << bits - PART_BITS) + 1) << PART_BITS)
+                for number in np.flatnonzero(np.diff(bounds)):
                     rows.append(row)
-                    numbers.append(int(cell[0]) >> PART_BITS)
-                    gaps = np.diff(cell & np.uint64((1 << PART_BITS) - 1), prepend=np.uint64(0)).astype("<u4")
+                    numbers.append(int(number))
+                    cell = at[bounds[number] : bounds[number + 1]] & np.uint32((1 << PART_BITS) - 1)
+                    gaps = np.diff(cell, prepend=np.uint32(0)).astype("<u4", copy=False)
                     # Byte by byte: all but the low bytes are mostly zero.
                     data.append(compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(numbers, pa.int32()), pa.array(data, pa.binary())], ["row", "part", "cells"])
