@@ -40,18 +40,19 @@ def _letters() -> np.ndarray:
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """The hashed character n-grams of a text, in order; none if it has no letter."""
+    """How often each bucket of hashed character n-grams occurs in a text; all 0 if it has no letter."""
     codes = _letters()[np.frombuffer((text or "").encode("utf-32-le"), "<u4")]
     blank = codes == 32
+    found = np.zeros(BUCKETS, np.int64)
     if blank.all():
-        return np.zeros(0, np.int64)
+        return found
     codes = np.concatenate(([32], codes[~blank | np.concatenate(([False], ~blank[:-1]))], [32])).astype(np.uint32)
-    out, key = [], np.zeros(len(codes), np.uint32)
+    key = np.zeros(len(codes), np.uint32)
     for n in range(1, LONGEST + 1):
         key = (key[: len(codes) - n + 1] + codes[n - 1 :]) * np.uint32(0x9E3779B1)
         key ^= key >> np.uint32(15)
-        out.append(key % np.uint32(BUCKETS))
-    return np.concatenate(out).astype(np.int64)
+        found += np.bincount(key % np.uint32(BUCKETS), minlength=BUCKETS)
+    return found
 
 
 def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
@@ -61,9 +62,7 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
         found, rows = np.zeros(BUCKETS + 1, np.int64), 0
         for batch in batches:
             for text in batch.column("text"):
-                here = np.zeros(BUCKETS + 1, bool)
-                here[ngrams(text.as_py())] = True
-                found += here
+                found[:BUCKETS] += ngrams(text.as_py()) > 0
                 rows += 1
         found[BUCKETS] = rows
         at = np.flatnonzero(found)
@@ -80,10 +79,12 @@ class LanguageModel:
         self.languages, self.weights, self.bias, self.temperature = languages, weights, bias, temperature
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        at = ngrams(text)
-        if not len(at) or not self.languages:
+        found = ngrams(text)
+        total = found.sum()
+        if not total or not self.languages:
             return UNKNOWN, 0.0
-        logits = (self.weights.take(at, axis=0).sum(0) / len(at) + self.bias) / self.temperature
+        at = np.flatnonzero(found)
+        logits = (found[at] @ self.weights[at] / total + self.bias) / self.temperature
         chance = np.exp(logits - logits.max())
         best = int(chance.argmax())
         return self.languages[best], float(chance[best] / chance.sum())
@@ -142,13 +143,14 @@ def train(rows: DataFrame, *, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
         for batch in batches:
             at, x = [], []
             for text in batch.column("text"):
-                found = np.bincount(ngrams(text.as_py()), minlength=1)
+                found = ngrams(text.as_py())
                 at.append(np.flatnonzero(found).astype(np.int32))
                 x.append((found[at[-1]] / max(1, found.sum())).astype(np.float32))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(at, pa.list_(pa.int32())), pa.array(x, pa.list_(pa.float32()))], ["lang", "at", "x"])
 
-    picked = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20))
-    sample = picked.mapInArrow(vectors, "lang string, at array<int>, x array<float>").toArrow()
+    # A text that stands in many rows is picked with all of them, but learnt from once.
+    picked = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20)).distinct()
+    sample = picked.orderBy(F.xxhash64("text", "lang")).mapInArrow(vectors, "lang string, at array<int>, x array<float>").toArrow()
     number = {k: i for i, k in enumerate(languages)}
     vectors_of, labels = [], []
     for lang, at, x in zip(sample["lang"].to_pylist(), sample["at"], sample["x"]):
