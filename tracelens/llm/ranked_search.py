@@ -37,6 +37,7 @@ BLOCK_BYTES = 256 << 10
 # A shard has about so many cells of document and query word.
 SHARD_CELLS = 1 << 24
 BLOCK_DOCUMENTS = 32
+TASK_DOCUMENTS = 1 << 13
 DIRECTIONS = 16
 
 # Words are runs of ASCII digits and letters and of all characters beyond ASCII.
@@ -243,6 +244,7 @@ def _rank_block(spark, texts: DataFrame, ids: list, query_texts: list, id_field,
     documents_with = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     value = np.array([math.floor(1000 * math.log((2 * total.n + 2) / (2 * documents_with.get(t, 0) + 1))) for t in range(vocabulary.size)], np.float64)
     block = spark.sparkContext.broadcast((vocabulary.terms, value))
-    some = counted.where("id is not null and size(terms) > 0")
+    # The counted words are so small that a task would read very many documents.
+    some = counted.where("id is not null and size(terms) > 0").repartition(total.n // TASK_DOCUMENTS + 1, "id")
     best = some.mapInArrow(_search(block, total.n, total.words or 1, top), "query long, id long, score long")
     return best.withColumnRenamed("query", "number").join(F.broadcast(names), "number").select("number", "query", "id", "score")
