@@ -227,17 +227,15 @@ def rank_documents(
     for k in range(n_blocks):
         rows = asked.where(F.pmod(F.xxhash64("query", "text"), F.lit(n_blocks)) == k).collect()
         found.append(_rank_block(spark, texts, [r.query for r in rows], [r.text for r in rows], asked.schema["query"], top))
-    by_rank = Window.partitionBy("number", "query").orderBy(F.desc("score"), "id")
-    ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= top)
-    return ranked.select(F.col("query").alias(query_col), "rank", F.col("id").alias(id_col), "score")
+    return reduce(DataFrame.unionByName, found).select(F.col("query").alias(query_col), "rank", F.col("id").alias(id_col), "score")
 
 
 def _rank_block(spark, texts: DataFrame, ids: list, query_texts: list, id_field, top: int) -> DataFrame:
-    """The best documents of each task for one block of queries; ``number`` tells repeated queries apart."""
+    """The ranked documents for one block of queries."""
     vocabulary = Vocabulary(query_texts)
     names = spark.createDataFrame([(n, i) for n, i in enumerate(ids)], f"number long, query {id_field.dataType.simpleString()}")
     if not vocabulary.size:
-        return names.where("false").select("number", "query", F.lit(0).cast("long").alias("id"), F.lit(0).cast("long").alias("score"))
+        return names.where("false").select("query", F.lit(0).alias("rank"), F.col("number").alias("id"), F.col("number").alias("score"))
     counted = texts.mapInArrow(_count_terms(spark.sparkContext.broadcast(vocabulary)), "id long, n_words long, terms array<int>, counts array<int>")
     counted = checkpoint_table(spark, counted.where("n_words > 0"), "query-words")
     total = counted.agg(F.count("*").alias("n"), F.sum("n_words").alias("words")).first()
@@ -247,4 +245,7 @@ def _rank_block(spark, texts: DataFrame, ids: list, query_texts: list, id_field,
     # The counted words are so small that a task would read very many documents.
     some = counted.where("id is not null and size(terms) > 0").repartition(total.n // TASK_DOCUMENTS + 1, "id")
     best = some.mapInArrow(_search(block, total.n, total.words or 1, top), "query long, id long, score long")
-    return best.withColumnRenamed("query", "number").join(F.broadcast(names), "number").select("number", "query", "id", "score")
+    # Queries are told apart by their numbers, since they may repeat.
+    by_rank = Window.partitionBy("number").orderBy(F.desc("score"), "id")
+    ranked = best.withColumnRenamed("query", "number").withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= top)
+    return ranked.join(F.broadcast(names), "number").select("query", "rank", "id", "score")
