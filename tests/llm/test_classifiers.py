@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +77,42 @@ def test_rare_words_count_as_without_a_limit(spark, monkeypatch):
     assert [r[3] > 0 for r in whole] == [True, True, False, False]
     monkeypatch.setattr(toxicity_module, "BROADCAST_ROWS", 8)
     assert found() == whole
+
+
+def _difference(texts, asked):
+    """The difference of the log-likelihoods by their plain definition, with the end of the text: word pairs backed off to contexts of the word, and those to both classes together."""
+    pairs, after, follows = ({c: Counter() for c in texts} for _ in range(3))
+    for c, rows in texts.items():
+        for words in rows:
+            pairs[c].update(set(zip(words, words[1:])))
+        for (before, word), n in pairs[c].items():
+            after[c][before] += n
+            follows[c][word] += 1
+    everywhere = sum(sum(follows[c].values()) for c in texts)
+
+    def chance(c, before, word):
+        contexts = sum(follows[c].values())
+        shared = max(1, sum(follows[x][word] for x in texts)) / everywhere
+        single = (max(0, follows[c][word] - 1) + len(follows[c]) * shared) / contexts
+        if not after[c][before]:
+            return single
+        kept = sum(n - 1 for (b, _), n in pairs[c].items() if b == before)
+        return (max(0, pairs[c][before, word] - 1) + (after[c][before] - kept) * single) / after[c][before]
+
+    return sum(math.log(chance("toxic", *pair) / chance("ordinary", *pair)) for pair in zip([None, *asked], [*asked, None]))
+
+
+@pytest.mark.parametrize("room", [0, 25, 1_000_000])
+def test_likelihoods_equal_the_plain_definition(spark, monkeypatch, room):
+    # Made-up texts: letters as words, drawn unevenly for the two classes.
+    rng = random.Random(5)
+    draw = lambda letters: [rng.choice(letters) for _ in range(rng.randint(1, 12))]
+    texts = {"toxic": [draw("aaabbcdefx") for _ in range(40)], "ordinary": [draw("abcddeefgh") for _ in range(60)]}
+    asked = [draw("abcdefghxyz") for _ in range(30)] + [["a"], ["z"], ["a", "b"] * 20]
+    rows = [(" ".join(words), int(c == "toxic")) for c in texts for words in texts[c]]
+    weights, unseen = toxicity_module.expression_weights(toxicity_module.expression_counts(spark.createDataFrame(rows, "text string, toxic int")))
+    monkeypatch.setattr(toxicity_module, "BROADCAST_ROWS", room)
+    found = toxicity_module.evidence_of(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(asked)], "id long, text string"), weights, unseen)
+    got = {r.id: r.likelihood for r in found.collect()}
+    for i, words in enumerate(asked):
+        assert got[i] == pytest.approx(_difference(texts, words) - _difference(texts, []), abs=1e-4)

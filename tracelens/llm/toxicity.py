@@ -34,9 +34,14 @@ from tracelens.session import checkpoint_table
 
 EVIDENCE = 2.0
 CALIBRATION_ROWS = 50_000
-# Entries of the weights, and labels, that go to every task; others are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+# Entries of the weights (16 bytes each), and labels, that go to every task; others are joined by shuffle.
+BROADCAST_ROWS = 1_500_000
 FILTER_BITS = 1 << 24
+# The filter of the entries that texts are joined to has this many bits for each, up to 32 MB.
+BITS_PER_ENTRY = 64
+LARGEST_FILTER = 1 << 28
+# Words are hashed to 48 bits, so that a pair is sent in one long and one int.
+WORD_BITS = 48
 COUNTED_WORDS = 1 << 20
 CLASSES = ("toxic", "ordinary")
 
@@ -52,10 +57,10 @@ def _expressions(column: pa.Array) -> Iterator[tuple[int, np.ndarray, list[tuple
     """
     for row, data, offsets in byte_slices(pc.utf8_lower(pc.fill_null(column, ""))):
         words = Words(data, offsets, SEPARATORS)
-        term, text = words.hashes(), words.rows()
+        term, text = words.hashes() >> np.uint64(64 - WORD_BITS), words.rows()
         at = np.flatnonzero(text[1:] == text[:-1])
         before, after = term[at], term[at + 1]
-        pair = (before << np.uint64(1)) ^ (before >> np.uint64(63)) ^ after
+        pair = (before << np.uint64(15)) ^ (before >> np.uint64(33)) ^ after
         yield row, np.diff(words.first), [(np.zeros_like(term), term, term, text), (before, after, pair, text[at])]
 
 
@@ -69,7 +74,9 @@ def expression_counts(labelled: DataFrame) -> DataFrame:
         before, term, key, toxic = (np.concatenate(x) for x in zip(*found))
         _, first, at = np.unique(key, return_index=True, return_inverse=True)
         both, toxic = np.bincount(at), np.bincount(at, toxic).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first].view(np.int64), term[first].view(np.int64), toxic, both - toxic)], ["before", "term", *CLASSES])
+        before, term = before[first], term[first]
+        start, rest = (before | term << np.uint64(WORD_BITS)).view(np.int64), (term >> np.uint64(64 - WORD_BITS)).astype(np.uint32).view(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (start, rest, toxic, both - toxic)], ["start", "rest", *CLASSES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -89,8 +96,10 @@ def expression_counts(labelled: DataFrame) -> DataFrame:
         if found:
             yield counted(found)
 
-    counts = labelled.select("text", "toxic").mapInArrow(run, "before long, term long, toxic long, ordinary long")
-    return counts.groupBy("before", "term").agg(*(F.sum(c).alias(c) for c in CLASSES))
+    counts = labelled.select("text", "toxic").mapInArrow(run, "start long, rest int, toxic long, ordinary long")
+    before = F.col("start").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
+    term = F.shiftleft(F.col("rest").cast("long").bitwiseAND(F.lit((1 << 32) - 1)), 64 - WORD_BITS).bitwiseOR(F.shiftrightunsigned("start", WORD_BITS))
+    return counts.groupBy("start", "rest").agg(*(F.sum(c).alias(c) for c in CLASSES)).select(before.alias("before"), term.alias("term"), *CLASSES)
 
 
 def _less_one(count: Column | str) -> Column:
@@ -116,7 +125,7 @@ def expression_weights(counts: DataFrame, evidence: float = EVIDENCE) -> tuple[D
     terms = checkpoint_table(spark, terms, "terms")
     total = terms.agg(*(f(f"{c}_{k}").alias(f"{c}_{k}_{n}") for c in CLASSES for k in ("contexts", "texts") for n, f in (("sum", F.sum), ("some", lambda x: F.count_if(F.col(x) > 0))))).first()
     if not all(total[f"{c}_texts_sum"] for c in CLASSES):
-        return counts.limit(0).select(F.col("term").alias("key"), F.lit(0).cast("long").alias("texts"), F.lit(0.0).alias("weight"), F.lit(0.0).alias("excess")), 0.0
+        return counts.limit(0).select(F.col("term").alias("key"), F.lit(0).cast("long").alias("texts"), *(F.lit(0.0).cast("float").alias(x) for x in ("weight", "excess"))), 0.0
 
     # A word that only begins texts follows none; like a class without pairs it counts as one.
     total = {k: max(1, n) for k, n in total.asDict().items()}
@@ -131,26 +140,30 @@ def expression_weights(counts: DataFrame, evidence: float = EVIDENCE) -> tuple[D
     excess = F.when(F.col("toxic_texts") > 1, F.greatest(ratio(lambda c: chance(c, "texts")) - evidence, F.lit(0.0))).otherwise(0.0)
     single = terms.select(F.col("term").alias("key"), (F.col("toxic_texts") + F.col("ordinary_texts")).alias("texts"), (ratio(freed) + ratio(lambda c: chance(c, "contexts")) - unseen).alias("weight"), excess.alias("excess"))
 
-    before = terms.select(F.col("term").alias("before"), *(F.greatest(f"{c}_after", F.lit(1)).alias(f"{c}_after") for c in CLASSES), *(freed(c).alias(f"{c}_freed") for c in CLASSES))
-    after = terms.select("term", *(chance(c, "contexts").alias(f"{c}_chance") for c in CLASSES))
-    backoff = lambda c: F.col(f"{c}_freed") * F.col(f"{c}_chance")
-    key = F.shiftleft("before", 1).bitwiseXOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("term"))
+    # Pairs meet the counts of both words, which are sent in fewer bytes than what is computed from them.
+    before = terms.select(F.col("term").alias("before"), *(f"{c}_{k}" for c in CLASSES for k in ("after", "kept")))
+    after = terms.select("term", *(f"{c}_contexts" for c in CLASSES))
+    backoff = lambda c: freed(c) * chance(c, "contexts")
+    key = F.shiftleft("before", 15).bitwiseXOR(F.shiftrightunsigned("before", 33)).bitwiseXOR(F.col("term"))
     double = pairs.where("toxic > 1 or ordinary > 1").join(before, "before").join(after, "term").select(
-        key.alias("key"), (F.col("toxic") + F.col("ordinary")).alias("texts"), (ratio(lambda c: _less_one(c) / F.col(f"{c}_after") + backoff(c)) - ratio(backoff)).alias("weight"), F.lit(0.0).alias("excess")
+        key.alias("key"), (F.col("toxic") + F.col("ordinary")).alias("texts"), (ratio(lambda c: _less_one(c) / F.greatest(f"{c}_after", F.lit(1)) + backoff(c)) - ratio(backoff)).alias("weight"), F.lit(0.0).alias("excess")
     )
-    return single.unionByName(double).where("abs(weight) > 1e-9 or excess > 0"), unseen
+    weights = single.unionByName(double).where("abs(weight) > 1e-9 or excess > 0")
+    return weights.select("key", "texts", *(F.col(x).cast("float").alias(x) for x in ("weight", "excess"))), unseen
 
 
 def _frequent(weights: DataFrame) -> Column:
-    """Which weights go to every task: those in the most texts, up to :data:`BROADCAST_ROWS`."""
-    sizes = weights.groupBy(F.floor(F.log2("texts")).alias("power")).count().orderBy(F.desc("power")).collect()
-    least, n = 64, 0
-    for size in sizes:
-        n += size["count"]
-        if n > BROADCAST_ROWS:
-            break
-        least = size["power"]
-    return F.floor(F.log2("texts")) >= least
+    """Which weights go to every task: those in the most texts, about :data:`BROADCAST_ROWS`.
+
+    Of those in about as many texts as the last that find room, a part goes, by a hash of the key.
+    """
+    power, room = F.floor(F.log2("texts")), BROADCAST_ROWS
+    for size in weights.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+        if size["count"] > room:
+            part = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(room / size["count"] * (1 << 20))
+            return (power > size["power"]) | ((power == size["power"]) & part)
+        room -= size["count"]
+    return F.lit(True)
 
 
 def evidence_of(documents: DataFrame, weights: DataFrame, unseen: float) -> DataFrame:
@@ -159,9 +172,10 @@ def evidence_of(documents: DataFrame, weights: DataFrame, unseen: float) -> Data
     frequent = _frequent(weights)
     near = weights.where(frequent).select("key", "weight", "excess").toArrow().sort_by("key")
     far = weights.where(~frequent).select("key", "weight", "excess")
-    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = far.groupBy(F.shiftright(bit, 5).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((key & {FILTER_BITS - 1}) & 31 as int))")).alias("bits")).toArrow()
-    rare = np.zeros(FILTER_BITS // 32, np.uint32)
+    size = min(LARGEST_FILTER, 1 << max(5, (BITS_PER_ENTRY * far.count()).bit_length()))
+    bit = F.col("key").bitwiseAND(F.lit(size - 1))
+    bits = far.groupBy(F.shiftright(bit, 5).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 31 as int))")).alias("bits")).toArrow()
+    rare = np.zeros(size // 32, np.uint32)
     rare[bits["at"].to_numpy()] = bits["bits"].to_numpy().astype(np.uint32)
     shared = spark.sparkContext.broadcast((*(near[c].to_numpy() for c in ("key", "weight", "excess")), rare))
 
@@ -181,7 +195,7 @@ def evidence_of(documents: DataFrame, weights: DataFrame, unseen: float) -> Data
                     hit = known[place] == keys[at] if len(known) else np.zeros(0, bool)
                     for k, values in enumerate((weight, excess)):
                         sums[k] += np.bincount(text[at[hit]], values[place[hit]], minlength=len(n))
-                    left = (rare[low >> 5] >> (low & 31).astype(np.uint32)) & 1 > 0
+                    left = (rare[(keys & (len(rare) * 32 - 1)) >> 5] >> (keys & 31).astype(np.uint32)) & 1 > 0
                     left[at[hit]] = False
                     open_.append((text[left], keys[left]))
                 of, keys = (np.concatenate(x) for x in zip(*open_))
