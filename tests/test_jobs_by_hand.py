@@ -7,8 +7,10 @@ import tempfile
 
 import pytest
 
+from tracelens.operators import series
 from tracelens.plans import callcentre, grids, logs, traces
 from tracelens.sources.tables import SCHEMAS
+from tracelens.sources.traces import decode_trace_lines
 
 S = 1_000_000
 
@@ -167,3 +169,13 @@ def test_grids(spark, folder):
     assert verdicts == {2: "wrong_value", 3: "wrong_value", 11: "outside_grid"}
     detector = job(grids.simulated_last_column, "row", "last_col", "logged_reading")
     assert detector == [(0, 1, 3.5)]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 2, 5])
+def test_trace_quality_across_blocks_of_lines(spark, rows_per_bucket):
+    rows = [("/data/sims/c/out/centre.out", i, line) for i, line in enumerate(CENTRE.split("\n"), 1)]
+    rows += [("/data/sims/b/out/blank.out", 1, " "), ("/data/sims/b/out/blank.out", 10**12, "")]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    got = series.trace_quality_report(lines, decode_trace_lines(lines, "text_key"), rows_per_bucket)
+    counts = sorted((r.run_id, r.n_lines, r.n_blank, r.n_error, r.n_repeated, r.n_late, r.first_us, r.last_us) for r in got.collect())
+    assert counts == [("b", 2, 2, 0, 0, 0, None, None), ("c", 18, 1, 1, 1, 3, S, 9 * S)]

@@ -28,21 +28,25 @@ EVENT_COLUMNS = [
 ]
 
 
-def decode_trace_lines(lines: DataFrame) -> DataFrame:
+def decode_trace_lines(lines: DataFrame, text_key: str | None = None) -> DataFrame:
     """Decode trace lines (``path, line_no, line``) into typed events.
 
     Blank lines are dropped.  A line that does not split into exactly three
     fields, or whose time or value does not decode, keeps a non-null
     ``error``; the fields that failed are null and the others are kept.
+    ``text_key`` names a further column with a 64-bit hash of the whole line,
+    for jobs that compare lines.
 
     The steps are separate projections (trim, split, fields, typed values),
     so each line is trimmed and split once however often later expressions,
     including conditional ones, refer to the pieces.
     """
-    stripped = lines.select("path", "line_no", decode.strip("line").alias("_text")).where(
+    kept = [text_key] if text_key else []
+    hashed = [F.xxhash64("line").alias(name) for name in kept]
+    stripped = lines.select("path", "line_no", decode.strip("line").alias("_text"), *hashed).where(
         F.col("_text") != ""
     )
-    split = stripped.select("path", "line_no", decode.split_on("_text", FIELD_SPLIT).alias("_fields"))
+    split = stripped.select("path", "line_no", decode.split_on("_text", FIELD_SPLIT).alias("_fields"), *kept)
     fields = split.select(
         "path",
         "line_no",
@@ -50,6 +54,7 @@ def decode_trace_lines(lines: DataFrame) -> DataFrame:
         F.get("_fields", 1).alias("port"),
         F.get("_fields", 2).alias("_value_text"),
         F.size("_fields").alias("_n_fields"),
+        *kept,
     )
     decoded = fields.select(
         paths.run_id("path").alias("run_id"),
@@ -62,6 +67,7 @@ def decode_trace_lines(lines: DataFrame) -> DataFrame:
         "_n_fields",
         decode.decode_time("_time_text").alias("time_us"),
         decode.decode_value("_value_text").alias("_value"),
+        *kept,
     )
     error = (
         F.when(F.col("_n_fields") != 3, F.format_string("expected 3 fields, found %d", "_n_fields"))
@@ -80,6 +86,7 @@ def decode_trace_lines(lines: DataFrame) -> DataFrame:
             F.col("_value.value").alias("value"),
             F.col("_value.is_tuple").alias("is_tuple"),
             error.alias("error"),
+            *map(F.col, kept),
         ],
     )
 
