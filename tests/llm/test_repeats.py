@@ -65,6 +65,15 @@ def test_sketch_never_misses_a_repeat(spark):
     assert (sketch.level(np.arange(300, dtype=np.uint64)) == 1).mean() > 0.95
 
 
+def test_sketch_with_as_many_keys_as_cells_stays_small_and_tells_them_apart(spark):
+    texts = spark.createDataFrame([(str(i),) for i in [*range(1000), *[3] * 400]], "text string").repartition(7)
+    keys = lambda column: [np.arange(1000, dtype=np.uint64) + np.uint64(1000 * int(x.as_py())) for x in column]
+    sketch = sketch_repeats(texts, keys, 1 << 20, (2, 16, 256), depth=1)
+    assert sum(level.nbytes for row in sketch.marks for level in row) * 8 <= 1.25 * (1 << 20)
+    assert (sketch.level(np.arange(3000, 4000, dtype=np.uint64)) == 3).all()
+    assert (sketch.level(np.arange(10_000, 900_000, dtype=np.uint64)) == 0).mean() > 0.3
+
+
 def cut_bytes(rows, width):
     texts = [(i, (t or "").encode()) for i, t in rows]
     first = {}
