@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
-from tracelens.operators import grid
+from pyspark.sql import functions as F
+
+from tracelens.operators import grid, series
+from tracelens.session import checkpoint_table
 
 
 def broadcast_keys(df) -> list[str]:
@@ -15,6 +18,8 @@ def broadcast_keys(df) -> list[str]:
 def test_grid_cells_are_not_broadcast(spark):
     initial = spark.createDataFrame([("a", 0, c, 0, 1.0) for c in range(3)], "run_id string, row int, col int, layer int, value double")
     updates = spark.createDataFrame([("a", 1, 5, 0, 1, 0, 2.0)], "run_id string, line_no long, time_us long, row int, col int, layer int, value double")
+    # Stored, since only then does Spark know how small the tables are.
+    initial, updates = (checkpoint_table(spark, table, "cells") for table in (initial, updates))
     ticks = spark.createDataFrame([("a", 1, 7)], "run_id string, tick_no int, time_us long")
     shown = grid.interval_frames(initial, updates, 10)
     assert not any("row#" in keys for keys in broadcast_keys(shown))
@@ -22,3 +27,11 @@ def test_grid_cells_are_not_broadcast(spark):
     replayed = grid.grid_frames(initial, updates, ticks)
     assert not any("row#" in keys for keys in broadcast_keys(replayed))
     assert replayed.where("frame_no = 1 and col = 1").first().value == 2.0
+
+
+def test_interval_edges_are_not_broadcast(spark):
+    rows = [("a", "p", "/x", i, i, [float(i)]) for i in range(3)]
+    events = spark.createDataFrame(rows, "run_id string, port string, path string, line_no long, time_us long, value array<double>")
+    found = series.step_intervals(checkpoint_table(spark, events, "events"))
+    assert not any("_bucket#" in keys for keys in broadcast_keys(found))
+    assert [r.to_us for r in found.orderBy(F.col("from_us")).collect()] == [1, 2, None]
