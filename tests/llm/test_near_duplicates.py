@@ -65,3 +65,13 @@ def test_components_of_chain_and_star(spark):
     pairs = [(name[i], name[i + 1]) for i in range(149)] + [(name[200], name[i]) for i in range(201, 400)] + [(name[160], name[160])]
     got = dict(map(tuple, connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()))
     assert got == {x: min(name[:150]) for x in name[:150]} | {x: min(name[200:]) for x in name[200:]}
+
+
+def test_stored_candidates_hold_texts_not_sets(spark, monkeypatch):
+    kept = {}
+    store = near_duplicates.checkpoint_table
+    monkeypatch.setattr(near_duplicates, "checkpoint_table", lambda s, df, name: kept.setdefault(name, store(s, df, name)))
+    rows = [(i, " ".join(f"w{k}x{i // 2}" for k in range(200))) for i in range(40)] + [(99, "all alone here today"), (100, None)]
+    assert similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("component_id <> doc_id").count() == 20
+    stored = {r.id: r.text for r in kept["signatures"].select("id", "text").collect()}
+    assert stored == {i: t if i < 40 else None for i, t in rows}
