@@ -136,9 +136,10 @@ def ingest_traces(
     The file sink records every committed micro-batch in its log, so a
     restarted query neither loses nor repeats a line.  Rows whose line does
     not decode land in the ``quarantine=true`` partition, where readers of
-    valid events skip them by partition pruning.
+    valid events skip them by partition pruning.  The sink sorts what a task
+    writes, so lines are first spread over tasks of bounded size.
     """
-    events = decode_trace_lines(lines).withColumn("quarantine", F.col("error").isNotNull())
+    events = decode_trace_lines(lines.hint("rebalance")).withColumn("quarantine", F.col("error").isNotNull())
     writer = (
         events.writeStream.format("parquet")
         .option("path", events_dir)
