@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tracelens.functions.decode import ADDRESS_PATTERN
+from tracelens.functions.decode import ADDRESS_PATTERN, decode_time
 from tracelens.sources.logs import read_log_index
 
 
@@ -16,3 +16,11 @@ def test_only_line_one_of_an_index_is_its_header(spark):
     path = "/data/sims/r1/logs/index.log"
     lines = spark.createDataFrame([(path, 2, "desk : desk.log"), (path, 3, "queue : q.log")], "path string, line_no long, line string")
     assert {r.component for r in read_log_index(lines).collect()} == {"desk", "queue"}
+
+
+def test_whole_number_times_need_no_pattern_for_each_field(spark):
+    want = {"00:42:12:908:0": 2532908000, "1:0:0:1": 3600001000, "0:0:0.5:0:2": 502000, "0:0:0": None, "0:0:0:1:": None, "9" * 20 + ":0:0:0": None}
+    times = spark.createDataFrame([(t,) for t in want], "t string").select("t", decode_time("t").alias("us"))
+    assert {r.t: r.us for r in times.collect()} == want
+    # Those left are for fields with a fraction.
+    assert times._jdf.queryExecution().analyzed().toString().count("regexp_extract(") == 5
