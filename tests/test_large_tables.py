@@ -29,6 +29,15 @@ def test_grid_cells_are_not_broadcast(spark):
     assert replayed.where("frame_no = 1 and col = 1").first().value == 2.0
 
 
+def test_replay_is_divided_by_cells(spark, monkeypatch):
+    monkeypatch.setattr(grid, "CELLS_PER_TASK", 10)
+    initial = spark.createDataFrame([("a", 0, c, 0, 1.0) for c in range(370)], "run_id string, row int, col int, layer int, value double")
+    updates = spark.createDataFrame([("a", 1, 5, 0, 1, 0, 2.0)], "run_id string, line_no long, time_us long, row int, col int, layer int, value double")
+    replayed = grid.grid_frames(initial, updates, spark.createDataFrame([("a", 1, 7)], "run_id string, tick_no int, time_us long"))
+    assert "37), REPARTITION_BY_NUM" in replayed._jdf.queryExecution().executedPlan().toString()
+    assert replayed.count() == 740 and replayed.where("value = 2").count() == 1
+
+
 def test_interval_edges_are_not_broadcast(spark):
     rows = [("a", "p", "/x", i, i, [float(i)]) for i in range(3)]
     events = spark.createDataFrame(rows, "run_id string, port string, path string, line_no long, time_us long, value array<double>")
