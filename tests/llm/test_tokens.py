@@ -70,3 +70,10 @@ def test_empty_table(spark, documents, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_store(documents.limit(0), f"{scratch_dir}/store", path, end_id=1)
     assert token_checksums(read_token_store(spark, f"{scratch_dir}/store")).count() == 0
+
+
+def test_checksums_need_no_second_pass_through_python(spark, documents, scratch_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_store(documents, f"{scratch_dir}/store", path, end_id=1)
+    checked = token_checksums(read_token_store(spark, f"{scratch_dir}/store"))
+    assert checked._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
