@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tracelens.plans import callcentre, logs as log_jobs, traces
 from tracelens.sources.tables import read_table
-from tracelens.streaming import reports
+from tracelens.streaming import incremental, reports
 
 N_FILES = 4
 
@@ -135,3 +135,37 @@ def test_later_index_moves_a_log_without_rewriting_it(spark, tmp_path):
     assert add("logs", [(log, 1, "0 / L / I / 00:00:01:000:0 / top(00) / desk(01)")]) == []
     assert add("index", [(f"{folder}/index.log", 1, "files"), (f"{folder}/index.log", 2, "desk : a.log")]) == [("r", "desk", "I", 1_000_000)]
     assert add("index", [(f"{folder}/index.log", 3, "desk : b.log")]) == []
+
+
+# Made-up trace of one call of run a: other ports, a blank and a broken line, then a repeated arrival in a later file.
+CALL_FILES = [
+    ["00:00:01:000:0 entrante [1, 0]", "00:00:02:000:0 atendida [1, 0]", "00:00:02:500:0 salida [1, 0]", " ", "soon entrante [1, 0]"],
+    ["00:00:01:000:0 entrante [1, 0]", "00:00:40:000:0 finalizada [1, 0]"],
+]
+
+
+@pytest.mark.parametrize("kind, expected", [
+    ("latency", [("a", 30_000_000, 1, 1.0, 1.0, 0, 0.0, 0.0), ("a", 60_000_000, 0, 0.0, 0.0, 1, 39.0, 39.0)]),
+    ("throughput", [("a", 30_000_000, 1, 0, 0.0, 0.0), ("a", 60_000_000, 0, 1, 1 / 30, 1 / 60)]),
+])
+def test_report_stream_over_repeated_and_broken_lines(spark, tmp_path, kind, expected):
+    runs = spark.createDataFrame([("a", "callcentre", None), ("n", "network", None)], "run_id string, kind string, report_period_s double")
+    start, read = getattr(reports, f"{kind}_report_stream"), getattr(reports, f"read_{kind}_report")
+    for i, lines in enumerate(CALL_FILES):
+        rows = [(f"/data/sims/{run}/trace.out", 10 * i + n, line) for run in ("a", "n") for n, line in enumerate(lines)]
+        spark.createDataFrame(rows, "path string, line_no long, line string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        start(reports.line_stream(spark, f"{tmp_path}/lines"), runs, f"{tmp_path}/work").awaitTermination()
+    assert sorted(map(tuple, read(spark, f"{tmp_path}/work").collect())) == expected
+
+
+def test_first_batch_is_not_joined_to_an_empty_store(spark, tmp_path):
+    store = incremental.SummaryStore(f"{tmp_path}/counts", reports.PERIOD_COUNTS, reports._add_counts)
+    new = spark.createDataFrame([("a", 0, 1, 0)], reports.PERIOD_COUNTS)
+    plan = new.join(store.before(spark, 0), "run_id", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_lines_on_other_ports_are_not_decoded(spark):
+    lines = spark.createDataFrame([("/data/sims/a/trace.out", 1, CALL_FILES[0][0])], "path string, line_no long, line string")
+    plan = reports._stage_events(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(line" in plan.partition("split(")[2]

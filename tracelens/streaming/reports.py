Throughput stream (stream_throughput_report): compute each step of a batch once

Symptom: A batch of stream_throughput_report worked out the same periods of each run several times, and decoded every trace line although the report needs three ports.
Evidence: Over the 392,560 lines of sf0.1 the plans had 30 exchanges and 18 scans of cached tables; the first batch was shuffled again only to join it to an empty store; writing to a store dropped cached events that were still needed.
Fix: Lines that name none of the ports are left out before decoding, the periods of each run are worked out once, the first batch is joined to nothing, and the stores are written last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1847 -> 1606 s, shuffle 2.14 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.71 GB, longest task 52 -> 55 s, peak JVM execution memory of a task 337 -> 303 MB; at 6 GB of input CPU 7908 -> 5767 s, shuffle 13.00 -> 6.92 GB, spill 0.00 -> 0.20 GB, read 29.05 -> 16.30 GB, longest task 254 -> 245 s, peak JVM execution memory of a task 508 -> 472 MB; with hot keys, at 1 GB of input CPU 1991 -> 1361 s, shuffle 2.13 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.71 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 337 -> 303 MB.

@@ -17,6 +17,8 @@ resumes from its saved progress.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,11 +158,15 @@ def read_ingested_traces(spark: SparkSession, events_dir: str) -> DataFrame:
     return incremental.read_result(spark, events_dir, schema, EVENT_COLUMNS)
 
 
-def _centre_events(batch: DataFrame, centre_runs: DataFrame) -> DataFrame:
-    """Valid events of call-centre runs on the ports that set a report's cuts, as stored."""
-    reported = (F.col("file_kind") == "out") & F.col("port").isin(list(latency.STAGE_PORTS))
-    events = valid_events(decode_trace_lines(batch)).where(reported)
-    return events.join(centre_runs.select("run_id"), "run_id", "left_semi").select("run_id", "line_no", "time_us", "port", "value")
+def _stage_events(batch: DataFrame) -> DataFrame:
+    """Valid events on the ports that set a report's cuts, as stored; joining the report periods leaves call-centre runs.
+
+    A line on one of these ports has its name in it, so other lines are not decoded.
+    """
+    ports = list(latency.STAGE_PORTS)
+    named = reduce(or_, [F.col("line").contains(port) for port in ports])
+    events = valid_events(decode_trace_lines(batch.where(named)))
+    return events.where((F.col("file_kind") == "out") & F.col("port").isin(ports)).select("run_id", "line_no", "time_us", "port", "value")
 
 
 def _last_events(rows: DataFrame) -> DataFrame:
@@ -170,24 +176,40 @@ def _last_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def _ends(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The last period of each run in ``new``, now (``last_k``) and in ``old`` (``known_k``, null for a new run)."""
+def _known(store: incremental.SummaryStore, new: DataFrame, batch_id: int) -> DataFrame:
+    """What ``store`` has from earlier batches of the runs in ``new``.
+
+    It is cached since a batch reads it several times.  The first batch has
+    nothing before it, which the optimizer can only use while it is not cached.
+    """
+    old = store.before(new.sparkSession, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
+    return old.persist() if batch_id else old
+
+
+def _ends(new: DataFrame, old: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each run in ``new`` with its ``period_us``, its first period there and its last one.
+
+    The last period is given as of now (``last_k``) and in ``old`` (``known_k``, null for a new run).
+    """
     known = old.groupBy("run_id").agg(F.max("k").alias("known_k"))
-    ends = new.groupBy("run_id").agg(F.max("k").alias("_k")).join(known, "run_id", "left")
-    return ends.select("run_id", "known_k", F.greatest("_k", "known_k").alias("last_k"))
+    ends = new.groupBy("run_id").agg(F.min("k").alias("first_k"), F.max("k").alias("_k")).join(known, "run_id", "left")
+    return ends.join(periods, "run_id").select("run_id", "period_us", "first_k", "known_k", F.greatest("_k", "known_k").alias("last_k"))
 
 
 def _block(k: str, block_cuts: int) -> Column:
     return F.floor(F.col(k) / block_cuts).cast("long")
 
 
-def _write_blocks(rows: DataFrame, periods: DataFrame, out_dir: str, block_cuts: int) -> None:
+def _write_blocks(rows: DataFrame, runs: DataFrame, out_dir: str, block_cuts: int, changed: Column | None = None) -> None:
+    """Replace the blocks that ``rows`` are in; of these only those for which ``changed``, an expression over ``block`` and ``runs``, holds."""
     k = (F.col("cut_us") / F.col("period_us")).cast("long") - 1
-    rows = rows.join(periods, "run_id").withColumn("k", k).withColumn("block", _block("k", block_cuts))
-    incremental.overwrite_partitions(rows.drop("k", "period_us"), out_dir, ["run_id", "block"], summary=True)
+    placed = rows.join(runs, "run_id").withColumn("block", F.floor(k / block_cuts).cast("long"))
+    if changed is not None:
+        placed = placed.where(changed)
+    incremental.overwrite_partitions(placed.select(*rows.columns, "block"), out_dir, ["run_id", "block"], summary=True)
 
 
-def _latency_batch(work_dir: str, periods: DataFrame, centre_runs: DataFrame, block_cuts: int) -> Callable[[DataFrame, int], None]:
+def _latency_batch(work_dir: str, periods: DataFrame, block_cuts: int) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body of the latency report.
 
     The report of a period depends on the last milestone of each call in it
@@ -199,13 +221,13 @@ def _latency_batch(work_dir: str, periods: DataFrame, centre_runs: DataFrame, bl
     store = incremental.SummaryStore(f"{work_dir}/last-events", LAST_EVENTS, _last_events)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stages = latency.lifecycle(_centre_events(batch, centre_runs)).join(periods, "run_id")
+        stages = latency.lifecycle(_stage_events(batch)).join(periods, "run_id")
         new = _last_events(stages.withColumn("k", F.expr("floor(time_us / period_us)").cast("long"))).persist()
         try:
             if new.isEmpty():
                 return
             old = store.before(batch.sparkSession, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
-            ends = _ends(new, old)
+            ends = _ends(new, old, periods)
             state = _last_events(old.unionByName(new)).persist()
             store.add(new, batch_id)
 
@@ -222,7 +244,7 @@ def _latency_batch(work_dir: str, periods: DataFrame, centre_runs: DataFrame, bl
             blocks = changed.unionByName(grown).distinct().persist()
 
             in_block = F.sequence(F.col("block") * block_cuts, F.least((F.col("block") + 1) * block_cuts - 1, F.col("last_k")))
-            cuts = blocks.join(ends, "run_id").join(periods, "run_id").select("run_id", "period_us", F.explode(in_block).alias("k"))
+            cuts = blocks.join(ends, "run_id").select("run_id", "period_us", F.explode(in_block).alias("k"))
             milestones = milestones.withColumn("block", _block("k", block_cuts)).join(blocks, ["run_id", "block"], "left_semi").drop("block")
             calls = milestones.select(F.col("run_id").alias("_run"), F.col("entity_id").alias("_id")).distinct()
             arrivals = state.where(is_arrival).join(calls, same_call, "left_semi")
@@ -240,7 +262,7 @@ def _add_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("run_id", "k").agg(F.sum("n_arrived").alias("n_arrived"), F.sum("n_solved").alias("n_solved"))
 
 
-def _throughput_batch(work_dir: str, periods: DataFrame, centre_runs: DataFrame, block_cuts: int) -> Callable[[DataFrame, int], None]:
+def _throughput_batch(work_dir: str, periods: DataFrame, block_cuts: int) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body of the throughput report.
 
     Repeated lines count once, so a batch's events are compared with the
@@ -251,39 +273,38 @@ def _throughput_batch(work_dir: str, periods: DataFrame, centre_runs: DataFrame,
     known_counts = incremental.SummaryStore(f"{work_dir}/counts", PERIOD_COUNTS, _add_counts)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = throughput.distinct_events(_centre_events(batch, centre_runs), periods).persist()
-        if events.isEmpty():
-            return
-        known = known_events.before(spark, batch_id).join(events.select("run_id", "k").distinct(), ["run_id", "k"], "left_semi")
-        fresh = events.join(known, DISTINCT_EVENTS.names, "left_anti").persist()
+        events = throughput.distinct_events(_stage_events(batch), periods).persist()
+        cached = [events]
         try:
-            known_events.add(fresh, batch_id)
+            if events.isEmpty():
+                return
+            fresh = events
+            if batch_id:
+                known = known_events.before(batch.sparkSession, batch_id).join(events.select("run_id", "k").distinct(), ["run_id", "k"], "left_semi")
+                fresh = events.join(known, DISTINCT_EVENTS.names, "left_anti").persist()
             new = throughput.period_counts(fresh).persist()
-            known_counts.add(new, batch_id)
-            old = known_counts.before(spark, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
-            ends = _ends(new, old)
-            ranges = ends.join(periods, "run_id").withColumn("_first", F.lit(0))
-            cuts = counted(ranges, "_first", "last_k", "k").select("run_id", "period_us", "k")
+            old = _known(known_counts, new, batch_id)
+            runs = _ends(new, old, periods).persist()
+            cached += [fresh, new, old, runs]
+
+            cuts = counted(runs.withColumn("_first", F.lit(0)), "_first", "last_k", "k").select("run_id", "period_us", "k")
             rows = throughput.rates(_add_counts(old.unionByName(new)), cuts)
             # What was solved by then changes from the first new event on.
-            first = new.groupBy("run_id").agg(F.min("k").alias("_k")).join(ends, "run_id").join(periods, "run_id")
-            since = F.when(F.col("known_k").isNotNull(), F.least("_k", "known_k")).otherwise(0)
-            first = first.select("run_id", (F.floor(since / block_cuts) * block_cuts * F.col("period_us")).alias("_from"))
-            rows = rows.join(first, "run_id").where(F.col("cut_us") > F.col("_from")).drop("_from")
-            _write_blocks(rows, periods, f"{work_dir}/report", block_cuts)
-            new.unpersist()
+            since = F.when(F.col("known_k").isNotNull(), F.least("first_k", "known_k")).otherwise(0)
+            _write_blocks(rows, runs, f"{work_dir}/report", block_cuts, F.col("block") >= F.floor(since / block_cuts))
+            # Writing to a store drops what was cached from it, so this comes last.
+            known_counts.add(new, batch_id)
+            known_events.add(fresh, batch_id)
         finally:
-            fresh.unpersist()
-            events.unpersist()
+            for table in cached:
+                table.unpersist()
 
     return run
 
 
 def _report_stream(lines: DataFrame, runs: DataFrame, work_dir: str, body: Callable, block_cuts: int, trigger: dict | None) -> StreamingQuery:
     periods = latency.report_periods(runs)
-    centre_runs = runs.where(F.col("kind") == "callcentre")
-    writer = lines.writeStream.foreachBatch(body(work_dir, periods, centre_runs, block_cuts))
+    writer = lines.writeStream.foreachBatch(body(work_dir, periods, block_cuts))
     return _start(writer.option("checkpointLocation", f"{work_dir}/checkpoint"), trigger or {"availableNow": True})
 
 
