@@ -17,6 +17,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tracelens.operators import latency
 from tracelens.plans import callcentre, logs as log_jobs, traces
 from tracelens.sources.tables import read_table
 from tracelens.streaming import incremental, reports
@@ -169,3 +170,13 @@ def test_lines_on_other_ports_are_not_decoded(spark):
     lines = spark.createDataFrame([("/data/sims/a/trace.out", 1, CALL_FILES[0][0])], "path string, line_no long, line string")
     plan = reports._stage_events(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert "Contains(line" in plan.partition("split(")[2]
+
+
+def test_reduced_events_are_not_grouped_again(spark):
+    # Made-up calls: one is served in its first period and arrives again before it finishes in the second.
+    rows = [("a", 1, "arrived", 5, 1), ("a", 1, "served", 9, 2), ("a", 1, "arrived", 12, 3), ("a", 1, "finished", 17, 4), ("a", 2, "served", 3, 5)]
+    stages = spark.createDataFrame(rows, "run_id string, entity_id long, stage string, time_us long, line_no long").withColumn("flag", F.lit(None).cast("double"))
+    periods = spark.createDataFrame([("a", 10)], "run_id string, period_us long")
+    reduced = latency.period_latencies(stages.drop("line_no").withColumn("k", F.floor(F.col("time_us") / 10)), periods)
+    assert "Aggregate" not in reduced._jdf.queryExecution().optimizedPlan().toString()
+    _assert_same(reduced, latency.period_latencies(stages, periods))

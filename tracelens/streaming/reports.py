Latency stream (stream_latency_report): reduce and sort a batch's events once

Symptom: A batch of stream_latency_report reduced the same events up to three times, and looked for the periods to rewrite even when nothing was reported yet.
Evidence: Over sf0.1 the plans had 54 exchanges, 50 aggregates that sort their input and 27 scans of cached tables for 10,422 rows.
Fix: The store keeps only the time of each last event, so it is found without sorting; the report takes events that are already reduced as they are; the first batch reports on all it has without searching, and the store is written last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2026 -> 1311 s, shuffle 4.15 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 1.49 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 303 -> 269 MB; at 6 GB of input CPU 8584 -> 5711 s, shuffle 24.72 -> 9.99 GB, spill 0.32 -> 0.00 GB, read 34.68 -> 8.88 GB, longest task 236 -> 230 s, peak JVM execution memory of a task 474 -> 405 MB; with hot keys, at 1 GB of input CPU 2291 -> 1457 s, shuffle 4.15 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 1.49 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 303 -> 269 MB.

@@ -80,7 +80,7 @@ LATENCY_COLUMNS = [
 ]
 THROUGHPUT_COLUMNS = ["run_id", "cut_us", "n_arrived", "n_solved", "solved_per_s", "cum_solved_per_s"]
 
-# The last event of each call, stage and report period.
+# When each call's last event of a stage was, by report period.
 LAST_EVENTS = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -88,7 +88,6 @@ LAST_EVENTS = T.StructType(
         T.StructField("stage", T.StringType()),
         T.StructField("k", T.LongType()),
         T.StructField("time_us", T.LongType()),
-        T.StructField("line_no", T.LongType()),
     ]
 )
 # Distinct events by report period, and how many there are.
@@ -170,20 +169,12 @@ def _stage_events(batch: DataFrame) -> DataFrame:
 
 
 def _last_events(rows: DataFrame) -> DataFrame:
-    last = F.max(F.struct("time_us", "line_no")).alias("_last")
-    return rows.groupBy("run_id", "entity_id", "stage", "k").agg(last).select(
-        "run_id", "entity_id", "stage", "k", "_last.time_us", "_last.line_no"
-    )
+    return rows.groupBy("run_id", "entity_id", "stage", "k").agg(F.max("time_us").alias("time_us"))
 
 
 def _known(store: incremental.SummaryStore, new: DataFrame, batch_id: int) -> DataFrame:
-    """What ``store`` has from earlier batches of the runs in ``new``.
-
-    It is cached since a batch reads it several times.  The first batch has
-    nothing before it, which the optimizer can only use while it is not cached.
-    """
-    old = store.before(new.sparkSession, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
-    return old.persist() if batch_id else old
+    """What ``store`` has from earlier batches of the runs in ``new``."""
+    return store.before(new.sparkSession, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def _ends(new: DataFrame, old: DataFrame, periods: DataFrame) -> DataFrame:
@@ -209,6 +200,24 @@ def _write_blocks(rows: DataFrame, runs: DataFrame, out_dir: str, block_cuts: in
     incremental.overwrite_partitions(placed.select(*rows.columns, "block"), out_dir, ["run_id", "block"], summary=True)
 
 
+IS_ARRIVAL, IS_MILESTONE = f"stage = '{latency.ARRIVED}'", f"stage <> '{latency.ARRIVED}'"
+SAME_CALL = "run_id <=> _run and entity_id <=> _id"
+
+
+def _changed_blocks(new: DataFrame, state: DataFrame, block_cuts: int) -> DataFrame:
+    """Blocks with milestones in ``new``, or with later ones in ``state`` of calls that ``new`` has arrivals of."""
+    arrived = new.where(IS_ARRIVAL).groupBy(F.col("run_id").alias("_run"), F.col("entity_id").alias("_id")).agg(F.min("k").alias("_k"))
+    later = state.where(IS_MILESTONE).join(arrived, F.expr(f"{SAME_CALL} and k >= _k"), "left_semi")
+    return new.where(IS_MILESTONE).unionByName(later).select("run_id", _block("k", block_cuts).alias("block"))
+
+
+def _events_of_blocks(events: DataFrame, blocks: DataFrame, block_cuts: int) -> DataFrame:
+    """The milestones in ``blocks`` and all arrivals of their calls."""
+    milestones = events.where(IS_MILESTONE).withColumn("block", _block("k", block_cuts)).join(blocks, ["run_id", "block"], "left_semi").drop("block")
+    calls = milestones.select(F.col("run_id").alias("_run"), F.col("entity_id").alias("_id")).distinct()
+    return milestones.unionByName(events.where(IS_ARRIVAL).join(calls, F.expr(SAME_CALL), "left_semi"))
+
+
 def _latency_batch(work_dir: str, periods: DataFrame, block_cuts: int) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body of the latency report.
 
@@ -216,44 +225,41 @@ def _latency_batch(work_dir: str, periods: DataFrame, block_cuts: int) -> Callab
     and on the call's last arrival before its end, so the last event of each
     call, stage and period is all that is kept.  A batch changes the periods
     of its milestones, those of later milestones of the calls that it has
-    arrivals of, and those up to a run's new end.
+    arrivals of, and those up to a run's new end: in the first batch, all.
     """
     store = incremental.SummaryStore(f"{work_dir}/last-events", LAST_EVENTS, _last_events)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stages = latency.lifecycle(_stage_events(batch)).join(periods, "run_id")
         new = _last_events(stages.withColumn("k", F.expr("floor(time_us / period_us)").cast("long"))).persist()
+        cached = [new]
         try:
             if new.isEmpty():
                 return
-            old = store.before(batch.sparkSession, batch_id).join(new.select("run_id").distinct(), "run_id", "left_semi")
-            ends = _ends(new, old, periods)
-            state = _last_events(old.unionByName(new)).persist()
-            store.add(new, batch_id)
+            old = _known(store, new, batch_id)
+            runs = _ends(new, old, periods).persist()
+            cached.append(runs)
 
-            is_arrival = F.col("stage") == latency.ARRIVED
-            milestones = state.where(~is_arrival)
-            arrived = new.where(is_arrival).groupBy(F.col("run_id").alias("_run"), F.col("entity_id").alias("_id")).agg(F.min("k").alias("_k"))
-            same_call = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("entity_id").eqNullSafe(F.col("_id"))
-            later = milestones.join(arrived, same_call & (F.col("k") >= F.col("_k")), "left_semi")
-            changed = new.where(~is_arrival).unionByName(later).select("run_id", _block("k", block_cuts).alias("block"))
-            grown = ends.where("known_k is null or last_k > known_k").select(
+            grown = runs.where("known_k is null or last_k > known_k").select(
                 "run_id", F.coalesce(_block("known_k", block_cuts), F.lit(0)).alias("_first"), _block("last_k", block_cuts).alias("_last")
             )
-            grown = counted(grown, "_first", "_last", "block").select("run_id", "block")
-            blocks = changed.unionByName(grown).distinct().persist()
+            blocks, events = counted(grown, "_first", "_last", "block").select("run_id", "block"), new
+            if batch_id:
+                state = _last_events(old.unionByName(new)).persist()
+                blocks = blocks.unionByName(_changed_blocks(new, state, block_cuts)).distinct().persist()
+                events = _events_of_blocks(state, blocks, block_cuts)
+                cached += [state, blocks]
 
             in_block = F.sequence(F.col("block") * block_cuts, F.least((F.col("block") + 1) * block_cuts - 1, F.col("last_k")))
-            cuts = blocks.join(ends, "run_id").select("run_id", "period_us", F.explode(in_block).alias("k"))
-            milestones = milestones.withColumn("block", _block("k", block_cuts)).join(blocks, ["run_id", "block"], "left_semi").drop("block")
-            calls = milestones.select(F.col("run_id").alias("_run"), F.col("entity_id").alias("_id")).distinct()
-            arrivals = state.where(is_arrival).join(calls, same_call, "left_semi")
-            events = milestones.unionByName(arrivals).drop("k").withColumn("flag", F.lit(None).cast("double"))
-            _write_blocks(latency.latency_report(events, periods, cuts=cuts), periods, f"{work_dir}/report", block_cuts)
-            blocks.unpersist()
-            state.unpersist()
+            cuts = blocks.join(runs, "run_id").select("run_id", "period_us", F.explode(in_block).alias("k"))
+            events = events.withColumn("flag", F.lit(None).cast("double"))
+            report = latency.latency_report(events, runs.select("run_id", "period_us"), cuts=cuts)
+            _write_blocks(report, runs, f"{work_dir}/report", block_cuts)
+            # Writing to the store drops what was cached from it, so this comes last.
+            store.add(new, batch_id)
         finally:
-            new.unpersist()
+            for table in cached:
+                table.unpersist()
 
     return run
 
@@ -285,7 +291,7 @@ def _throughput_batch(work_dir: str, periods: DataFrame, block_cuts: int) -> Cal
             new = throughput.period_counts(fresh).persist()
             old = _known(known_counts, new, batch_id)
             runs = _ends(new, old, periods).persist()
-            cached += [fresh, new, old, runs]
+            cached += [fresh, new, runs]
 
             cuts = counted(runs.withColumn("_first", F.lit(0)), "_first", "last_k", "k").select("run_id", "period_us", "k")
             rows = throughput.rates(_add_counts(old.unionByName(new)), cuts)
