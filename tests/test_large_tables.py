@@ -44,3 +44,23 @@ def test_interval_edges_are_not_broadcast(spark):
     found = series.step_intervals(checkpoint_table(spark, events, "events"))
     assert not any("_bucket#" in keys for keys in broadcast_keys(found))
     assert [r.to_us for r in found.orderBy(F.col("from_us")).collect()] == [1, 2, None]
+
+
+def test_replay_shuffles_cells_once(spark):
+    # Made-up run of three frames. Cell 0 changes at time 0, twice at once and after the last tick; cell 1 is there twice; cell 9 is unknown.
+    initial = spark.createDataFrame([("a", 0, c, 0, 1.0) for c in (0, 1, 1, 2)] + [("b", 0, 0, 0, 5.0)], "run_id string, row int, col int, layer int, value double")
+    changes = [(1, 0, 0, 2.0), (2, 10, 0, 3.0), (3, 10, 0, 4.0), (4, 99, 0, 6.0), (5, 15, 1, 7.0), (6, 3, 9, 8.0), (7, 12, 2, None)]
+    updates = spark.createDataFrame([("a", n, t, 0, c, 0, v) for n, t, c, v in changes], "run_id string, line_no long, time_us long, row int, col int, layer int, value double")
+    ticks = spark.createDataFrame([("a", 1, 10), ("a", 2, 20)], "run_id string, tick_no int, time_us long")
+    replayed = grid.grid_frames(initial, updates, ticks)
+    plan = replayed._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(run_id#\d+, row#", plan)) == 1
+    shown = {}
+    for r in replayed.collect():
+        shown.setdefault((r.run_id, r.frame_no, r.frame_us, r.col), []).append(r.value)
+    assert shown == {
+        ("a", 0, 0, 0): [2.0], ("a", 1, 10, 0): [4.0], ("a", 2, 20, 0): [4.0],
+        ("a", 0, 0, 1): [1.0, 1.0], ("a", 1, 10, 1): [1.0, 1.0], ("a", 2, 20, 1): [7.0],
+        ("a", 0, 0, 2): [1.0], ("a", 1, 10, 2): [1.0], ("a", 2, 20, 2): [None],
+        ("b", 0, 0, 0): [5.0],
+    }

Grid replay (grid_log_replay): shuffle each cell's history once

Symptom: grid_log_replay spent much of its CPU before it wrote any frame: cell addresses were decoded three times, and cells were joined to their own changes three times.
Evidence: Over sf0.1 the plans had 49 exchanges, 11 sort-merge joins and 50 aggregates, and 880,000 rows were read for 59,000 cells and 49,000 changes.
Fix: Cell changes are stored once they are decoded; a cell's initial value and changes are then put in order by one window, which gives the frames that each value is shown in.
Effect: at 1 GB of input CPU 1967 -> 1661 s, shuffle 1.39 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 38 -> 47 s, peak JVM execution memory of a task 205 -> 205 MB; at 6 GB of input CPU 14183 -> 8600 s, shuffle 39.77 -> 4.36 GB, spill 27.88 -> 0.00 GB, read 2.92 -> 2.88 GB, longest task 114 -> 110 s, peak JVM execution memory of a task 1210 -> 379 MB; with hot keys, at 1 GB of input CPU 2222 -> 1772 s, shuffle 1.31 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 56 -> 63 s, peak JVM execution memory of a task 205 -> 205 MB.

@@ -330,31 +330,18 @@ def grid_frames(initial: DataFrame, updates: DataFrame, tick_times: DataFrame, r
     latest update (largest time, then line) at or before the frame time.
 
     Each update is mapped to the first frame it shows in, with a bucketed
-    running maximum over tick numbers; each cell's history then becomes a
-    list of frame ranges ``[first, next_first)`` that are exploded directly
-    into output rows.  No cells-by-frames join is ever formed.
+    running maximum over tick numbers.  A cell's initial value and updates,
+    in order, then become frame ranges ``[first, next_first)`` that are
+    exploded directly into output rows, so a cell's history is shuffled and
+    sorted once and no cells-by-frames join is ever formed.
     """
+    key = ["run_id", *CELL_KEY]
     least = int(initial.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(least, initial.count() // CELLS_PER_TASK)
-    cells = initial.select("run_id", *CELL_KEY, F.col("value").alias("_initial")).repartition(tasks, "run_id", *CELL_KEY)
-    runs = initial.select("run_id").distinct()
-    frames = (
-        tick_times.select("run_id", F.col("tick_no").alias("frame_no"), F.col("time_us").alias("frame_us"))
-        .join(runs, "run_id")
-    )
-    frames = frames.unionByName(
-        runs.select("run_id", F.lit(0).alias("frame_no"), F.lit(0).cast("long").alias("frame_us"))
-    )
-    n_frames = frames.groupBy("run_id").agg(F.max("frame_no").alias("_last_frame"))
 
-    changes = (
-        updates.join(cells.select("run_id", *CELL_KEY).hint(SHUFFLED), ["run_id", *CELL_KEY], "left_semi")
-        .groupBy("run_id", *CELL_KEY, "time_us")
-        .agg(F.max_by("value", "line_no").alias("value"))
-    )
     # First frame showing an update at time t: the number of ticks before t, plus one
     # (frame 0 when t is not after time 0).
-    probe = changes.select("run_id", "time_us").distinct().select(
+    probe = updates.select("run_id", "time_us").distinct().select(
         "run_id", "time_us", F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("_tick")
     )
     marks = tick_times.select("run_id", "time_us", F.lit(1).alias("_kind"), F.col("tick_no").alias("_tick"))
@@ -367,28 +354,28 @@ def grid_frames(initial: DataFrame, updates: DataFrame, tick_times: DataFrame, r
             F.when(F.col("time_us") <= 0, F.lit(0)).otherwise(F.coalesce("_ticks_before", F.lit(0)) + 1).alias("_first"),
         )
     )
-    per_cell = Window.partitionBy("run_id", *CELL_KEY).orderBy("time_us")
+    changes = updates.join(first_frame, ["run_id", "time_us"]).select(*key, "value", "time_us", "line_no", "_first")
+    no_time = F.lit(None).cast("long")
+    start = initial.select(*key, "value", no_time.alias("time_us"), no_time.alias("line_no"), F.lit(None).cast("int").alias("_first"))
+
+    # The initial value has no time, so it comes first; updates of cells without one are left out.
+    in_order = f"partition by {', '.join(key)} order by time_us nulls first, line_no"
+    last_frame = tick_times.groupBy("run_id").agg(F.max("tick_no").alias("_last_frame"))
     segments = (
-        changes.join(first_frame, ["run_id", "time_us"])
-        .join(n_frames, "run_id")
-        .withColumn("_next", F.lead("_first").over(per_cell))
-        .select("run_id", *CELL_KEY, "value", F.col("_first").alias("_from"),
-                (F.coalesce("_next", F.col("_last_frame") + 1) - 1).alias("_to"))
-    )
-    starts = segments.groupBy("run_id", *CELL_KEY).agg(F.min("_from").alias("_first_change"))
-    initial_segments = (
-        cells.join(starts.hint(SHUFFLED), ["run_id", *CELL_KEY], "left")
-        .join(n_frames, "run_id")
-        .select("run_id", *CELL_KEY, F.col("_initial").alias("value"), F.lit(0).alias("_from"),
-                (F.coalesce("_first_change", F.col("_last_frame") + 1) - 1).alias("_to"))
-    )
-    expanded = (
-        segments.unionByName(initial_segments)
-        .where(F.col("_from") <= F.col("_to"))
-        .withColumn("frame_no", F.explode(F.sequence("_from", "_to")))
-    )
-    return expanded.join(frames, ["run_id", "frame_no"]).select(
-        "run_id", F.col("frame_no").cast("int").alias("frame_no"), "frame_us", *CELL_KEY, "value"
+        start.unionByName(changes).repartition(tasks, *key)
+        .withColumns({
+            "_time_of_first": F.expr(f"first(time_us) over ({in_order} rows unbounded preceding)"),
+            "_next": F.expr(f"lead(_first) ignore nulls over ({in_order})"),
+        })
+        .where(F.col("_time_of_first").isNull())
+        .join(last_frame, "run_id", "left")
+        .select(*key, "value", F.coalesce("_first", F.lit(0)).alias("_from"),
+                (F.coalesce("_next", F.coalesce("_last_frame", F.lit(0)) + 1) - 1).alias("_to"))
+    )
+    expanded = segments.where(F.col("_from") <= F.col("_to")).withColumn("frame_no", F.explode(F.sequence("_from", "_to")))
+    frames = tick_times.select("run_id", F.col("tick_no").alias("frame_no"), F.col("time_us").alias("frame_us"))
+    return expanded.join(frames, ["run_id", "frame_no"], "left").select(
+        "run_id", F.col("frame_no").cast("int").alias("frame_no"), F.coalesce("frame_us", F.lit(0)).cast("long").alias("frame_us"), *CELL_KEY, "value"
     )
 
 

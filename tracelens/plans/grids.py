@@ -128,7 +128,8 @@ def grid_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid run's full grid at every frame, replayed from its cell changes."""
     messages, initial = _replay_inputs(spark, data_dir)
     tick_times = checkpoint_table(spark, grid.ticks(messages), "grid-ticks")
-    return grid.grid_frames(initial, grid.cell_updates(messages), tick_times)
+    updates = checkpoint_table(spark, grid.cell_updates(messages), "grid-updates")
+    return grid.grid_frames(initial, updates, tick_times)
 
 
 def grid_interval_frames(spark: SparkSession, data_dir: str, interval_s: float = 5.0) -> DataFrame:
